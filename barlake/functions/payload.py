@@ -53,7 +53,7 @@ def _col(c) -> Column:
 def strict_date(text) -> Column:
     """DATE from ``YYYY-MM-DD`` text of a real date; anything else is NULL."""
     t = _col(text)
-    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def _quoted_value(payload: Column, key: str) -> Column:

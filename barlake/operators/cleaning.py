@@ -58,12 +58,12 @@ def round_prices(df: DataFrame, columns=PRICE_FIELDS, scale: int = 2) -> DataFra
     return df.withColumns({c: round_price(c, scale) for c in columns})
 
 
-def clean_bars(elements: DataFrame, folder_column: str = "symbol") -> DataFrame:
+def clean_bars(elements: DataFrame, folder_column: str = "symbol", carry: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows from parsed elements: project, tag, round, drop incomplete.
-    Columns: Date, Open, High, Low, Close, Volume, Symbol."""
+    Columns: Date, Open, High, Low, Close, Volume, Symbol, then ``carry``."""
     tagged = tag_symbol(project_ohlcv(elements), folder_column)
     rounded = round_prices(tagged)
-    return drop_incomplete_bars(rounded).select(*SILVER_ORDER)
+    return drop_incomplete_bars(rounded).select(*SILVER_ORDER, *carry)
 
 
 def stack_frames(frames: list[DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake.sources.bronze import same_location
 from barlake.sources.tables import SILVER_COLUMNS, SILVER_SCHEMA
+from barlake.sources.workspace import reliable_checkpoint
 
 SUMMARY_BUCKETS = 64
 
@@ -122,5 +123,5 @@ def refresh_summary_buckets(
         .join(changed.select("Symbol"), "Symbol", "left_anti")
         .drop("_bucket")
     )
-    combined = kept.unionByName(new_rows.select(*kept.columns)).checkpoint()
+    combined = reliable_checkpoint(kept.unionByName(new_rows.select(*kept.columns)))
     return write_summary_buckets(combined, path, buckets)

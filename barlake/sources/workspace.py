@@ -41,3 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/barlake/{name}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage,
+    so later steps survive the loss of the executors that computed it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
