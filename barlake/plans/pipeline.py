@@ -104,12 +104,16 @@ def gold_build(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFr
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rows`` of stored tables, as one lazy union of counts."""
+    """``table_name, rows`` of stored tables.
+
+    The counts are taken once, when the tables are written, so the result
+    does not change if a later run replaces the tables."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    spark = out.sparkSession
+    return spark.createDataFrame(out.collect(), "table_name string, rows bigint")
 
 
 def bronze_at(spark: SparkSession, snapshots: DataFrame, bronze_root: str, run_date) -> DataFrame:
