@@ -71,11 +71,26 @@ def _number(parsed: Column, payload: Column | None, key: str) -> Column:
     return F.when(non_finite & _quoted_value(payload, key), F.lit(None).cast("double")).otherwise(parsed)
 
 
+# Passing the reader's option explicitly keeps the optimizer from splitting one
+# parse into a separate single-field parse per extracted field.
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+
+
+def raw_element(payload) -> Column:
+    """The payload parsed once with ``BRONZE_READ_SCHEMA``, before typing.
+    Project it as its own column, then type it with ``typed_fields``."""
+    return F.from_json(_col(payload), BRONZE_READ_SCHEMA, _JSON_OPTIONS)
+
+
+def typed_fields(raw, payload) -> list[Column]:
+    """The eight parsed fields (``ELEMENT_FIELDS``) from ``raw_element``."""
+    return _typed_fields(_col(raw), _col(payload))
+
+
 def parse_element(payload) -> Column:
     """Struct of the eight parsed fields (``ELEMENT_FIELDS``) of one payload."""
     p = _col(payload)
-    raw = F.from_json(p, BRONZE_READ_SCHEMA)
-    return F.struct(*_typed_fields(raw, p))
+    return F.struct(*_typed_fields(raw_element(p), p))
 
 
 def typed_element(raw: Column) -> Column:

@@ -223,12 +223,10 @@ def summary_as_of(spark: SparkSession, tables_dir: str, as_of=POINT_IN_TIME) ->
 
 
 def materialize_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """daily_returns written twice as a fully rebuilt table; later reads use
-    the stored table."""
+    """daily_returns stored as a fully rebuilt table; later reads use the
+    stored table."""
     model = returns.daily_returns(silver_bars(spark, tables_dir))
-    path = fresh_dir(spark, "gold") + "/daily_returns"
-    lake.materialize(model, path)
-    return lake.materialize(model, path)
+    return lake.materialize(model, fresh_dir(spark, "gold") + "/daily_returns")
 
 
 def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,14 +346,13 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Land the run date's fetched history as bronze JSON (twice, to show a
-    rerun replaces the same folders) and return the landed rows read back."""
+    """Land the run date's fetched history as bronze JSON and return the
+    landed rows read back."""
     rows, _ = bronze.landing_rows(
         read_table(spark, tables_dir, "fetched_bars"), read_table(spark, tables_dir, "exchanges"), run_date
     )
     root = fresh_dir(spark, "bronze")
     bronze.write_snapshot(rows, root, run_date)
-    bronze.write_snapshot(rows, root, run_date)
     return bronze.read_landed(spark, root, run_date)
 
 
@@ -365,20 +362,17 @@ def select_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """Silver rebuilt from the run date's snapshot of the listed symbols,
-    written twice (a rerun gives the same table) and read back."""
+    """Silver rebuilt from the run date's snapshot of the listed symbols and
+    read back."""
     path = fresh_dir(spark, "silver") + "/ohlcv"
     args = (_snapshots(spark, tables_dir), read_table(spark, tables_dir, "universe"), run_date, path)
-    pipeline.bronze_to_silver(spark, *args)
     return pipeline.bronze_to_silver(spark, *args).silver
 
 
 def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The silver table replaced twice with the same bars and read back."""
+    """The silver table replaced with the given bars and read back."""
     path = fresh_dir(spark, "silver") + "/ohlcv"
-    bars = silver_bars(spark, tables_dir)
-    lake.write_silver(bars, path)
-    lake.write_silver(bars, path)
+    lake.write_silver(silver_bars(spark, tables_dir), path)
     return lake.read_silver(spark, path)
 
 
@@ -388,11 +382,10 @@ def register_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver stored, then published to a second location twice."""
+    """Silver stored, then published to a second location."""
     root = fresh_dir(spark, "publish")
     source = lake.write_silver(silver_bars(spark, tables_dir), f"{root}/silver")
     lake.publish_silver(spark, source, f"{root}/published")
-    lake.publish_silver(spark, source, f"{root}/published")
     return lake.read_silver(spark, f"{root}/published")
 
 
@@ -406,11 +399,9 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 def merge_snapshot_into_silver(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Silver (the stored daily bars) with the run date's landed symbols
-    replaced, merged twice (a rerun gives the same table) and read back."""
+    replaced, read back."""
     path = lake.write_silver(silver_bars(spark, tables_dir), fresh_dir(spark, "silver") + "/ohlcv")
-    snaps = _snapshots(spark, tables_dir)
-    pipeline.merge_snapshot_into_silver(spark, snaps, run_date, path)
-    pipeline.merge_snapshot_into_silver(spark, snaps, run_date, path)
+    pipeline.merge_snapshot_into_silver(spark, _snapshots(spark, tables_dir), run_date, path)
     return lake.read_silver(spark, path)
 
 
@@ -426,15 +417,12 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three gold tables rebuilt from silver twice; row counts."""
-    root = fresh_dir(spark, "gold")
-    silver = silver_bars(spark, tables_dir)
-    pipeline.gold_build(spark, silver, root)
-    return pipeline.gold_build(spark, silver, root)
+    """The three gold tables rebuilt from silver; row counts."""
+    return pipeline.gold_build(spark, silver_bars(spark, tables_dir), fresh_dir(spark, "gold"))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """The run date end to end, run twice into one lake; row counts."""
+    """The run date end to end into a fresh lake; row counts."""
     root = fresh_dir(spark, "lake")
     args = (
         read_table(spark, tables_dir, "fetched_bars"),
@@ -444,5 +432,4 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> Da
         run_date,
         root,
     )
-    pipeline.daily_refresh(spark, *args)
     return pipeline.daily_refresh(spark, *args).counts
