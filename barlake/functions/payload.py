@@ -82,6 +82,16 @@ def raw_element(payload) -> Column:
     return F.from_json(_col(payload), BRONZE_READ_SCHEMA, _JSON_OPTIONS)
 
 
+def parse_once(df, payload: str = "payload", alias: str = "_raw"):
+    """``df`` with ``raw_element`` of ``payload`` as column ``alias``.
+
+    The parse runs in a one-row generator: filters on parsed fields then stay
+    above it instead of being pushed down with the whole parse inlined, so
+    every payload is parsed exactly once."""
+    parsed = F.inline(F.array(F.struct(raw_element(payload).alias(alias))))
+    return df.select("*", parsed)
+
+
 def typed_fields(raw, payload) -> list[Column]:
     """The eight parsed fields (``ELEMENT_FIELDS``) from ``raw_element``."""
     return _typed_fields(_col(raw), _col(payload))

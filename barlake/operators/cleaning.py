@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.payload import BAR_FIELDS, ELEMENT_FIELDS, PRICE_FIELDS, bad_fields, raw_element, typed_fields
+from barlake.functions.payload import BAR_FIELDS, ELEMENT_FIELDS, PRICE_FIELDS, bad_fields, parse_once, typed_fields
 from barlake.functions.prices import round_price
 
 SILVER_ORDER = ("Date", "Open", "High", "Low", "Close", "Volume", "Symbol")
@@ -25,7 +25,7 @@ def parse_snapshots(snapshots: DataFrame, keep: tuple[str, ...] = ("run_date", "
     """Snapshot rows with the eight parsed fields (``ELEMENT_FIELDS``).
 
     Nothing is dropped: one row per input row, bad fields NULL."""
-    raw = snapshots.select(*keep, "payload", raw_element("payload").alias("_raw"))
+    raw = parse_once(snapshots.select(*keep, "payload"))
     return raw.select(*keep, *typed_fields("_raw", "payload"))
 
 
@@ -76,7 +76,7 @@ def quarantine_bad_elements(snapshots: DataFrame) -> DataFrame:
     bad field names in order Date, Open, High, Low, Close, Volume.
     Columns: run_date, symbol, pos, payload, reasons."""
     keys = ("run_date", "symbol", "pos", "payload")
-    raw = snapshots.select(*keys, raw_element("payload").alias("_raw"))
+    raw = parse_once(snapshots.select(*keys))
     parsed = raw.select(*keys, F.struct(*typed_fields("_raw", "payload")).alias("_e"))
     flagged = parsed.select(*keys, bad_fields("_e").alias("reasons"))
     return flagged.where(F.size("reasons") > 0)

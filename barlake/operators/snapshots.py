@@ -97,7 +97,8 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
     Columns: symbol, Date, old_run_date, new_run_date, kind, old_close,
     new_close.
     """
-    raw = snapshots.select("symbol", "run_date", F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
+    one = F.struct(F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
+    raw = snapshots.select("symbol", "run_date", F.inline(F.array(one)))
     parsed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), F.col("_j.Close").alias("close"))
     ok = F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close")
     usable = parsed.where(ok)
