@@ -17,6 +17,7 @@ any point, leaves the same tables. Steps pass data through storage or
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,23 +85,41 @@ def bronze_to_silver(
     return SilverBuild(lake.read_silver(spark, silver_path), sel.missing)
 
 
-def keyed_by_symbol(silver: DataFrame) -> DataFrame:
-    """Keyed bars hash-partitioned by Symbol and checkpointed, so every gold
-    model's window reuses one partitioning and one stored copy."""
-    return reliable_checkpoint(unique_bars(silver).repartition("Symbol"))
+def keyed_by_symbol(silver: DataFrame, path: str, buckets: int | None = None) -> tuple[DataFrame, str]:
+    """Keyed bars stored at ``path`` as a table bucketed by Symbol, one file
+    per bucket, and the table's name.
+
+    A bucketed scan reports its hash partitioning, so every gold model's
+    per-symbol window and aggregation reads it without another shuffle.
+    ``buckets`` defaults to the session's shuffle partition count."""
+    spark = silver.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"barlake_keyed_{uuid.uuid4().hex}"
+    (
+        unique_bars(silver)
+        .repartition(n, "Symbol")
+        .write.bucketBy(n, "Symbol")
+        .sortBy("Symbol", "Date")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name), name
 
 
 def gold_build(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
     """Rebuild the three gold tables under ``gold_root`` (daily_returns,
     moving_average, then ohlcv_summary) and return ``table_name, rows``."""
-    keyed = keyed_by_symbol(silver)
+    keyed, keyed_table = keyed_by_symbol(silver, f"{gold_root}/_keyed/{uuid.uuid4().hex}")
     models = {
         "daily_returns": daily_returns(keyed, keyed=True),
         "moving_average": moving_averages(keyed, keyed=True),
         "ohlcv_summary": ohlcv_summary(keyed, keyed=True),
     }
     stored = {name: lake.materialize(df, f"{gold_root}/{name}") for name, df in models.items()}
-    return table_counts(stored)
+    counts = table_counts(stored)
+    # The keyed table is external: dropping it removes the catalog entry only.
+    spark.sql(f"DROP TABLE IF EXISTS {keyed_table}")
+    return counts
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
