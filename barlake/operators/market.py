@@ -36,3 +36,16 @@ def approx_return_quantiles(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY
     q = F.percentile_approx("Daily_Return", list(QUANTILES), accuracy)
     g = r.groupBy("Date").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("Date", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p05", "p50", "p95"))])
+
+
+def advance_decline(silver: DataFrame) -> DataFrame:
+    """Market breadth per day: how many symbols closed up, down and unchanged
+    against their previous bar, over days with at least one return.
+    Columns: Date, advances, declines, unchanged."""
+    r = simple_returns(silver).where(F.col("Daily_Return").isNotNull())
+    ret = F.col("Daily_Return")
+    return r.groupBy("Date").agg(
+        F.count_if(ret > 0).alias("advances"),
+        F.count_if(ret < 0).alias("declines"),
+        F.count_if(ret == 0).alias("unchanged"),
+    )

@@ -22,7 +22,7 @@ from barlake.functions.calendar import local_date
 from barlake.functions.calendar import date_text
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
-from barlake.operators import cleaning, market, quality, returns, rolling, serving, snapshots, summary
+from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
 from barlake.sources.tables import read_table, silver_bars
@@ -342,6 +342,18 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.approx_return_quantiles(silver_bars(spark, tables_dir))
 
 
+def advance_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.advance_decline(silver_bars(spark, tables_dir))
+
+
+def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.volume_profile(silver_bars(spark, tables_dir))
+
+
+def max_drawdown_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.max_drawdown_52w(silver_bars(spark, tables_dir))
+
+
 # Lake writes.
 
 
