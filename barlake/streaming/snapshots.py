@@ -17,7 +17,7 @@ stops.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,15 +43,16 @@ def _stored_run_dates(spark: SparkSession, silver_path: str, symbols: DataFrame)
 def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str) -> None:
     """Merge one batch of snapshot rows into the silver table at
     ``silver_path``."""
-    w = Window.partitionBy("symbol")
-    newest = batch.withColumn("_newest", F.max("run_date").over(w)).where(F.col("run_date") == F.col("_newest"))
-    heads = newest.select(F.col("symbol").alias("Symbol"), F.col("run_date").alias("_incoming")).distinct()
+    # Each symbol's newest run date in the batch: an aggregation, so a symbol
+    # with an outsized snapshot is combined map-side, not sent to one task.
+    heads = batch.groupBy(F.col("symbol").alias("Symbol")).agg(F.max("run_date").alias("_incoming"))
     stored = _stored_run_dates(spark, silver_path, heads.select("Symbol"))
     if stored is not None:
         heads = heads.join(stored, "Symbol", "left").where(
             F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
         )
-    chosen = newest.join(heads.select(F.col("Symbol").alias("symbol")), "symbol", "left_semi")
+    wanted = heads.select(F.col("Symbol").alias("symbol"), F.col("_incoming").alias("run_date"))
+    chosen = batch.join(wanted, ["symbol", "run_date"], "left_semi")
     parsed = parse_snapshots(chosen, keep=("symbol", "run_date"))
     rows = clean_bars(parsed, carry=("run_date",))
     # Cut lineage: the write below replaces partitions of the table read above.
