@@ -211,3 +211,40 @@ def trailing_year(bars: DataFrame, keyed: bool = False) -> DataFrame:
     return e.where(F.col("Date") >= horizon_cutoff("Latest_Date", RANGE_HORIZON)).select(
         "Symbol", "Date", "Close", "Latest_Date"
     )
+
+
+def assemble_summary(bars: DataFrame, keyed: bool = False) -> DataFrame:
+    """The summary assembled from its parts with joins on Symbol: the anchor
+    closes, the metrics at the latest bar, the latest bar itself and the
+    52-week range, each computed on its own.
+
+    It gives the same rows as ``ohlcv_summary``, which fuses the parts into
+    one aggregation; this form keeps each part separately reusable and
+    checks the fused plan. Columns: ``SUMMARY_COLUMNS``.
+    """
+    from barlake.operators.rolling import rolling_volatility
+
+    k = _keyed(bars, keyed)
+    latest = latest_date(k)
+    bar = k.join(latest.withColumnRenamed("Latest_Date", "Date"), ["Symbol", "Date"]).select(
+        "Symbol",
+        F.col("Date").alias("Latest_Date"),
+        *[F.col(c).alias(f"Latest_{c}") for c in ("High", "Low", "Open", "Close", "Volume")],
+    )
+    vol = rolling_volatility(k, keyed=True)
+    daily = k.select("Symbol", "Date", simple_return("Close", F.lag("Close").over(by_symbol_date())).alias("return_1d"))
+    metrics = latest.join(
+        daily.join(vol, ["Symbol", "Date"], "left").withColumnRenamed("Date", "Latest_Date"),
+        ["Symbol", "Latest_Date"],
+        "left",
+    ).select("Symbol", "return_1d", "Volatility")
+    top = top1_per_symbol(k, keyed=True)
+    anchors = top.groupBy("Symbol").pivot("horizon", list(HORIZONS)).agg(F.first("Anchor_Close"))
+    year = trailing_year(k, keyed=True).groupBy("Symbol").agg(
+        F.max("Close").alias("High_52W"), F.min("Close").alias("Low_52W")
+    )
+    joined = bar.join(metrics, "Symbol", "left").join(anchors, "Symbol", "left").join(year, "Symbol", "left")
+    returns = [simple_return("Latest_Close", F.col(f"`{h}`")).alias(f"return_{h}") for h in HORIZONS]
+    return joined.select(
+        *SUMMARY_COLUMNS[:8], *returns, "High_52W", "Low_52W", "Volatility"
+    )

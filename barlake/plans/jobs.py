@@ -218,6 +218,11 @@ def ohlcv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.materialize(_summary(spark, tables_dir), fresh_dir(spark, "gold") + "/ohlcv_summary")
 
 
+def assemble_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary built from its parts with joins on Symbol."""
+    return summary.assemble_summary(silver_bars(spark, tables_dir))
+
+
 def summary_as_of(spark: SparkSession, tables_dir: str, as_of=POINT_IN_TIME) -> DataFrame:
     return summary.summary_as_of(silver_bars(spark, tables_dir), as_of)
 

@@ -159,3 +159,13 @@ def test_summary_plan_is_one_window_and_two_exchanges(spark):
     assert plan.count("Window [") == 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_joined_and_fused_summaries_agree(spark):
+    b = _series(spark)
+    fused = {r["Symbol"]: tuple(r) for r in summary.ohlcv_summary(b).collect()}
+    joined = {r["Symbol"]: tuple(r) for r in summary.assemble_summary(b).collect()}
+    assert fused.keys() == joined.keys()
+    for sym, row in fused.items():
+        for u, v in zip(row, joined[sym]):
+            assert (u == v) or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12)), (sym, row, joined[sym])
