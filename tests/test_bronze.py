@@ -222,3 +222,22 @@ def test_ticker_collisions_and_listing(spark):
     listed = {r[0] for r in snapshots.listed_symbols(u, dt.date(2024, 1, 1)).collect()}
     assert listed == {"ABC"}
     assert {r[0] for r in snapshots.listed_symbols(u, dt.date(2023, 12, 31)).collect()} == {"ABC", "007421"}
+
+
+def test_projection_tagging_and_dropping_match_plain_python(spark, data_dir):
+    from barlake.plans import jobs
+
+    tables = str(data_dir / "odd")
+    brute = _brute(read_table(spark, tables, "bar_snapshots"))
+    fields = ("Date", "Open", "High", "Low", "Close", "Volume")
+    projected = [(rd, s, p, *[v[k] for k in fields]) for rd, s, p, v in brute]
+    a, b = differences(jobs.project_ohlcv(spark, tables).collect(), projected, digits=15)
+    assert not a and not b, (a, b)
+    complete = [
+        r for r in projected if all(x is not None and not math.isnan(x) for x in r[4:8])
+    ]
+    a, b = differences(jobs.drop_incomplete_bars(spark, tables).collect(), complete, digits=15)
+    assert not a and not b, (a, b)
+    tagged = [(rd, p, v["Date"], s) for rd, s, p, v in brute]
+    a, b = differences(jobs.tag_symbol(spark, tables).collect(), tagged, digits=15)
+    assert not a and not b, (a, b)

@@ -169,3 +169,20 @@ def test_joined_and_fused_summaries_agree(spark):
     for sym, row in fused.items():
         for u, v in zip(row, joined[sym]):
             assert (u == v) or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12)), (sym, row, joined[sym])
+
+
+def test_copies_of_a_hot_key_combine_before_the_shuffle(spark):
+    # One key repeated many times next to ordinary bars: the keying plan
+    # aggregates partially before its exchange, so copies never travel.
+    hot = spark.range(30000).select(
+        F.lit(d("2024-01-02")).alias("Date"), *[F.lit(1.0).alias(c) for c in ("Open", "High", "Low", "Close")],
+        F.lit(5).cast("long").alias("Volume"), F.lit("HOT").alias("Symbol"),
+    )
+    b = _series(spark).unionByName(hot).unionByName(bars_from_closes(spark, "HOT", [("2024-01-01", 2.0)]))
+    plan = bars.unique_bars(b)._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_count" in plan[first_exchange:]
+    rows = {(r["Symbol"], r["Date"]): r for r in bars.unique_bars(b).collect()}
+    assert rows[("HOT", d("2024-01-02"))]["Close"] == 1.0
+    s = {r["Symbol"]: r for r in summary.ohlcv_summary(b).collect()}
+    assert s["HOT"]["return_1d"] == pytest.approx(-0.5)
