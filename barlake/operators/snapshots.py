@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.payload import spread_for_parsing, strict_date
+from barlake.functions.payload import strict_date
 from barlake.functions.symbols import ticker_symbol
 
 
@@ -98,7 +98,7 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
     new_close.
     """
     one = F.struct(F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
-    raw = spread_for_parsing(snapshots).select("symbol", "run_date", F.inline(F.array(one)))
+    raw = snapshots.select("symbol", "run_date", F.inline(F.array(one)))
     parsed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), F.col("_j.Close").alias("close"))
     ok = F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close")
     usable = parsed.where(ok)
@@ -109,8 +109,10 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
         "symbol", "run_date", "Date", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("close"),
         (F.col("_lo") == F.col("_hi")).alias("_agrees"),
     )
-    # Every snapshot takes part in the pairing, even one with no usable bar.
-    runs = parsed.groupBy("symbol", "run_date").agg(F.max(F.when(ok, F.col("Date"))).alias("_last"))
+    # Every snapshot takes part in the pairing, even one with no usable bar;
+    # its run dates come from the key columns, without parsing again.
+    last = bars.groupBy("symbol", "run_date").agg(F.max("Date").alias("_last"))
+    runs = snapshots.select("symbol", "run_date").distinct().join(last, ["symbol", "run_date"], "left")
     w = Window.partitionBy("symbol").orderBy("run_date")
     pairs = runs.select(
         "symbol",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import local_date
 from barlake.functions.calendar import date_text
+from barlake.functions.payload import spread_for_parsing
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
 from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, snapshots, summary
@@ -37,6 +38,12 @@ CHART_PERIOD = "1m"
 
 
 def _snapshots(spark, tables_dir):
+    # Snapshot payloads are parsed: spread a few-split scan over the cores.
+    return spread_for_parsing(read_table(spark, tables_dir, "bar_snapshots"))
+
+
+def _snapshot_keys(spark, tables_dir):
+    # Snapshot rows whose payload is not parsed.
     return read_table(spark, tables_dir, "bar_snapshots")
 
 
@@ -116,11 +123,11 @@ def ticker_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot_per_symbol(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    return snapshots.latest_snapshot_per_symbol(_snapshots(spark, tables_dir), run_date)
+    return snapshots.latest_snapshot_per_symbol(_snapshot_keys(spark, tables_dir), run_date)
 
 
 def missing_snapshots(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    return snapshots.missing_snapshots(read_table(spark, tables_dir, "universe"), _snapshots(spark, tables_dir), run_date)
+    return snapshots.missing_snapshots(read_table(spark, tables_dir, "universe"), _snapshot_keys(spark, tables_dir), run_date)
 
 
 def snapshot_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +416,7 @@ def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """The run date's snapshot copied to a second location and read back."""
     dest = fresh_dir(spark, "publish") + "/bronze"
-    bronze.publish_snapshot(_snapshots(spark, tables_dir), run_date, dest, source=tables_dir)
+    bronze.publish_snapshot(_snapshot_keys(spark, tables_dir), run_date, dest, source=tables_dir)
     published = bronze.read_published_snapshots(spark, dest)
     return published.where(F.col("run_date") == F.lit(run_date))
 
