@@ -23,6 +23,7 @@ from barlake.functions.prices import implied_previous_close as implied_close
 from barlake.functions.symbols import typed_symbol
 from barlake.operators.bars import unique_bars
 from barlake.operators.rolling import moving_averages
+from barlake.operators.skew import ROWS_PER_TASK, salted_join
 from barlake.operators.summary import latest_date, ohlcv_summary
 
 QUOTE_FIGURES = ("Price", "Open", "Previous_Close", "High", "Low", "High_52W", "Low_52W")
@@ -84,15 +85,18 @@ def request_periods(requests: DataFrame) -> DataFrame:
     return r.select("request_id", "period", start.alias("start_date"), start.isNotNull().alias("valid"))
 
 
-def price_history_for_requests(requests: DataFrame, silver: DataFrame) -> DataFrame:
+def price_history_for_requests(
+    requests: DataFrame, silver: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Chart series of every logged request: its symbol's rows from its
     period's start. Invalid periods and unknown symbols give no rows.
     Columns: request_id, Symbol, Date, Close, Moving_Average_7,
     Moving_Average_21.
 
     The join is an equi-join on Symbol with a range condition on Date; each
-    request meets only its own symbol's bars. A popular symbol's requests
-    form a skewed join partition, which adaptive execution splits.
+    request meets only its own symbol's bars. A popular symbol's requests are
+    spread over several tasks, each with a copy of that symbol's bars
+    (``salted_join``).
     """
     r = unique_requests(requests).select(
         "request_id",
@@ -100,22 +104,22 @@ def price_history_for_requests(requests: DataFrame, silver: DataFrame) -> DataFr
         period_start(normalize_period("period"), utc_date("requested_at")).alias("_start"),
     ).where(F.col("Symbol").isNotNull() & F.col("_start").isNotNull())
     ma = moving_averages(silver)
-    j = r.join(ma, (r["Symbol"] == ma["Symbol"]) & (ma["Date"] >= r["_start"]))
-    return j.select("request_id", r["Symbol"], "Date", "Close", "Moving_Average_7", "Moving_Average_21")
+    j = salted_join(r, ma, ["Symbol"], ["request_id"], ma["Date"] >= r["_start"], rows_per_task=rows_per_task)
+    return j.select("request_id", "Symbol", "Date", "Close", "Moving_Average_7", "Moving_Average_21")
 
 
-def summary_for_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
+def summary_for_requests(requests: DataFrame, summary: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every request whose typed symbol has a summary row, with that row's
     headline figures. Columns: request_id, Symbol, Latest_Date, Latest_Close,
     return_1d, High_52W, Low_52W, Volatility."""
     r = unique_requests(requests).select("request_id", typed_symbol("symbol").alias("Symbol"))
     s = summary.select("Symbol", "Latest_Date", "Latest_Close", "return_1d", "High_52W", "Low_52W", "Volatility")
-    return r.join(s, "Symbol").select(
+    return salted_join(r, s, ["Symbol"], ["request_id"], rows_per_task=rows_per_task).select(
         "request_id", "Symbol", "Latest_Date", "Latest_Close", "return_1d", "High_52W", "Low_52W", "Volatility"
     )
 
 
-def asof_prices(requests: DataFrame, silver: DataFrame) -> DataFrame:
+def asof_prices(requests: DataFrame, silver: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each request, the requested symbol's last close on or before the
     request's UTC date, with no staleness limit. Columns: request_id, Symbol,
     Date, Close (NULL when no such bar).
@@ -124,7 +128,8 @@ def asof_prices(requests: DataFrame, silver: DataFrame) -> DataFrame:
     distinct (Symbol, day) probes, probes and bars are merged in one date
     order per symbol, and each probe carries the last bar seen. The probe
     answers (one row per symbol and day) are then joined back to requests on
-    an equi-key, so a popular symbol's requests never pile up in the window.
+    an equi-key, so a popular symbol's requests never pile up in the window,
+    and a popular (symbol, day) is spread over several tasks.
     """
     r = unique_requests(requests).select(
         "request_id", typed_symbol("symbol").alias("Symbol"), utc_date("requested_at").alias("_day")
@@ -141,7 +146,8 @@ def asof_prices(requests: DataFrame, silver: DataFrame) -> DataFrame:
     answers = carried.where(F.col("_probe") == 1).select(
         "Symbol", F.col("Date").alias("_day"), F.col("_last.Date").alias("Date"), F.col("_last.Close").alias("Close")
     )
-    return r.join(answers, ["Symbol", "_day"], "left").select("request_id", "Symbol", "Date", "Close")
+    joined = salted_join(r, answers, ["Symbol", "_day"], ["request_id"], how="left", rows_per_task=rows_per_task)
+    return joined.select("request_id", "Symbol", "Date", "Close")
 
 
 def quote_card(summary: DataFrame) -> DataFrame:

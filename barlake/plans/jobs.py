@@ -26,7 +26,7 @@ from barlake.functions.symbols import ticker_suffix
 from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
-from barlake.sources.tables import read_table, silver_bars
+from barlake.sources.tables import broadcast_if_small, read_table, silver_bars
 from barlake.sources.workspace import fresh_dir
 
 # The sample lake's latest run date and default as-of dates.
@@ -111,8 +111,8 @@ def normalize_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_bar_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vendor bar's local calendar date at its exchange."""
     f = read_table(spark, tables_dir, "fetched_bars").select("ticker", "bar_time", ticker_suffix("ticker").alias("suffix"))
-    # One row per exchange: a fixed, tiny table, safe to broadcast.
-    ex = F.broadcast(read_table(spark, tables_dir, "exchanges").select("suffix", "utc_offset_minutes"))
+    # One row per exchange: broadcast after checking that it is small.
+    ex = broadcast_if_small(read_table(spark, tables_dir, "exchanges").select("suffix", "utc_offset_minutes"))
     j = f.join(ex, "suffix")
     d = local_date("bar_time", "utc_offset_minutes")
     return j.select("ticker", "bar_time", d.alias("bar_date"), date_text(d).alias("bar_date_text"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import date_text, local_date
 from barlake.functions.payload import BRONZE_READ_SCHEMA, ELEMENT_FIELDS, SPLITS_KEY, typed_element
 from barlake.functions.symbols import ticker_suffix, ticker_symbol
+from barlake.sources.tables import broadcast_if_small
 
 LANDED_COLUMNS = (
     "run_date",
@@ -74,8 +75,8 @@ def landing_rows(fetched: DataFrame, exchanges: DataFrame, run_date) -> tuple[Da
         F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("ticker")).alias("tickers")
     )
     collisions = per_symbol.where(F.col("_n") > 1).select("symbol", "tickers")
-    # One row per exchange: a fixed, tiny table, safe to broadcast.
-    offsets = F.broadcast(exchanges.select("suffix", "utc_offset_minutes"))
+    # One row per exchange: broadcast after checking that it is small.
+    offsets = broadcast_if_small(exchanges.select("suffix", "utc_offset_minutes"))
     landed = f.join(offsets, "suffix").join(collisions.select("symbol"), "symbol", "left_anti")
     rows = landed.select(
         d.alias("run_date"),

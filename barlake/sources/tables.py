@@ -52,3 +52,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def silver_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver table (``daily_bars``), dirt included."""
     return read_table(spark, tables_dir, "daily_bars")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
+    otherwise returned as it is, for a shuffled join. The check reads at most
+    ``max_rows + 1`` rows."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -123,3 +123,22 @@ def test_stale_symbols(spark):
     assert serving.stale_symbols(b, dt.date(2024, 2, 16)).count() == 0
     row = serving.stale_symbols(b, dt.date(2024, 2, 17)).first()
     assert row["days_behind"] == 8
+
+
+def test_salted_request_joins_give_the_same_rows(spark, data_dir):
+    from collections import Counter
+
+    from barlake.operators import skew
+
+    tables = str(data_dir / "odd")
+    silver = read_table(spark, tables, "daily_bars")
+    requests = read_table(spark, tables, "chart_requests")
+    assert skew.hot_keys(serving.unique_requests(requests).select(typed_symbol("symbol").alias("Symbol")), ["Symbol"], 5).count() > 0
+    s = summary.ohlcv_summary(silver)
+    for plain, salted in (
+        (serving.price_history_for_requests(requests, silver), serving.price_history_for_requests(requests, silver, rows_per_task=5)),
+        (serving.summary_for_requests(requests, s), serving.summary_for_requests(requests, s, rows_per_task=3)),
+        (serving.asof_prices(requests, silver), serving.asof_prices(requests, silver, rows_per_task=2)),
+    ):
+        assert salted.columns == plain.columns
+        assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
