@@ -24,7 +24,7 @@ from barlake.functions.symbols import typed_symbol
 from barlake.operators.bars import unique_bars
 from barlake.operators.rolling import moving_averages
 from barlake.operators.skew import ROWS_PER_TASK, salted_join
-from barlake.operators.summary import latest_date, ohlcv_summary
+from barlake.operators.summary import latest_date
 
 QUOTE_FIGURES = ("Price", "Open", "Previous_Close", "High", "Low", "High_52W", "Low_52W")
 
@@ -203,20 +203,3 @@ def smallest_symbol(silver: DataFrame) -> str | None:
     row = silver.agg(F.min("Symbol")).first()
     return row[0] if row else None
 
-
-__all__ = [
-    "asof_prices",
-    "date_range_filter",
-    "format_quote",
-    "implied_previous_close",
-    "ohlcv_summary",
-    "order_by_date",
-    "price_history",
-    "price_history_for_requests",
-    "quote_card",
-    "request_periods",
-    "smallest_symbol",
-    "stale_symbols",
-    "summary_for_requests",
-    "summary_lookup",
-]

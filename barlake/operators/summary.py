@@ -18,13 +18,13 @@ that one aggregate; Catalyst prunes what a projection does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import HORIZONS, horizon_cutoff
 from barlake.functions.prices import PERIODS_PER_YEAR, annualize, log_return, simple_return
 from barlake.operators.bars import by_symbol_date, unique_bars, whole_symbol
-from barlake.operators.rolling import VOLATILITY_RETURNS
+from barlake.operators.rolling import VOLATILITY_RETURNS, rolling_volatility
 
 SUMMARY_COLUMNS = (
     "Symbol",
@@ -197,8 +197,6 @@ def _horizon_rows(bars: DataFrame, keyed: bool) -> DataFrame:
 def rank_before_cutoff(bars: DataFrame, keyed: bool = False) -> DataFrame:
     """Per symbol and horizon, the bars on or before the cutoff ranked newest
     first (``rn`` 1 is the anchor). Columns: Symbol, horizon, Date, Close, rn."""
-    from pyspark.sql import Window
-
     r = _horizon_rows(bars, keyed)
     w = Window.partitionBy("Symbol", "horizon").orderBy(F.col("Date").desc())
     return r.select("Symbol", "horizon", "Date", "Close", F.row_number().over(w).alias("rn"))
@@ -222,8 +220,6 @@ def assemble_summary(bars: DataFrame, keyed: bool = False) -> DataFrame:
     one aggregation; this form keeps each part separately reusable and
     checks the fused plan. Columns: ``SUMMARY_COLUMNS``.
     """
-    from barlake.operators.rolling import rolling_volatility
-
     k = _keyed(bars, keyed)
     latest = latest_date(k)
     bar = k.join(latest.withColumnRenamed("Latest_Date", "Date"), ["Symbol", "Date"]).select(

@@ -1,0 +1 @@
+"""Composed jobs (``pipeline``) and one runnable job per query (``jobs``)."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: snapshot pickup into silver and request counts."""
