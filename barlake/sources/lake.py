@@ -23,12 +23,29 @@ from barlake.sources.workspace import reliable_checkpoint
 SUMMARY_BUCKETS = 64
 
 
-def write_silver(bars: DataFrame, path: str) -> str:
+LAYOUTS = ("by_symbol", "clustered")
+
+
+def write_silver(bars: DataFrame, path: str, layout: str = "by_symbol") -> str:
     """Replace the silver table at ``path``: nothing of an earlier table
-    survives, and symbols absent from ``bars`` disappear."""
+    survives, and symbols absent from ``bars`` disappear.
+
+    ``by_symbol`` writes one folder per symbol. ``clustered`` writes no
+    folders: rows are range-partitioned on (Symbol, Date) and sorted, so a
+    whole market lands in a few large files whose Parquet statistics still
+    let a symbol lookup skip the rest, and an outsized symbol spans several
+    files instead of one task.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}")
+    rows = bars.select(*SILVER_COLUMNS)
+    if layout == "clustered":
+        rows.repartitionByRange("Symbol", "Date").sortWithinPartitions("Symbol", "Date").write.mode(
+            "overwrite"
+        ).parquet(path)
+        return path
     (
-        bars.select(*SILVER_COLUMNS)
-        .hint("rebalance", "Symbol")
+        rows.hint("rebalance", "Symbol")
         .sortWithinPartitions("Symbol", "Date")
         .write.mode("overwrite")
         .partitionBy("Symbol")
@@ -38,7 +55,8 @@ def write_silver(bars: DataFrame, path: str) -> str:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The silver table at ``path``; every partition folder on disk is seen."""
+    """The silver table at ``path`` in either layout; every partition folder
+    on disk is seen, and the symbol is read as text."""
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 

@@ -132,3 +132,14 @@ def test_gold_build_and_daily_refresh_are_idempotent(spark, data_dir, scratch):
     assert counts_a["quality_report"] == 18
     if stopped.stopped:
         assert {r[0] for r in stopped.counts.collect()} == {"bronze", "silver", "quality_report"}
+
+
+def test_clustered_layout_round_trip_and_pushdown(spark, data_dir, scratch):
+    silver = read_table(spark, str(data_dir / "odd"), "daily_bars")
+    path = lake.write_silver(silver, f"{scratch}/clustered", layout="clustered")
+    back = lake.read_silver(spark, path)
+    assert _multiset(back) == _multiset(silver)
+    one = back.where(F.col("Symbol") == "007421")
+    assert "EqualTo(Symbol,007421)" in one._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        lake.write_silver(silver, f"{scratch}/other", layout="random")
