@@ -28,13 +28,16 @@ from barlake.sources.workspace import reliable_checkpoint
 STORED_SCHEMA = "Date date, Open double, High double, Low double, Close double, Volume bigint, run_date date, Symbol string"
 
 
-def _stored_run_dates(spark: SparkSession, silver_path: str, symbols: DataFrame) -> DataFrame | None:
+def _stored_run_dates(spark: SparkSession, silver_path: str, symbols: list[str]) -> DataFrame | None:
+    # Only the batch's symbol folders are read: the literal list prunes the
+    # partitions, so a batch costs what it brings, not the size of silver.
+    # The list holds symbol names, at most one per configured ticker.
     try:
         stored = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
     except AnalysisException:  # no batch has written yet
         return None
     return (
-        stored.join(symbols, "Symbol", "left_semi")
+        stored.where(F.col("Symbol").isin(symbols))
         .groupBy("Symbol")
         .agg(F.max("run_date").alias("_stored"))
     )
@@ -46,7 +49,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str) -> None
     # Each symbol's newest run date in the batch: an aggregation, so a symbol
     # with an outsized snapshot is combined map-side, not sent to one task.
     heads = batch.groupBy(F.col("symbol").alias("Symbol")).agg(F.max("run_date").alias("_incoming"))
-    stored = _stored_run_dates(spark, silver_path, heads.select("Symbol"))
+    heads = reliable_checkpoint(heads)
+    symbols = [r["Symbol"] for r in heads.select("Symbol").collect()]
+    stored = _stored_run_dates(spark, silver_path, symbols)
     if stored is not None:
         heads = heads.join(stored, "Symbol", "left").where(
             F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
