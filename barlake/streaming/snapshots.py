@@ -6,10 +6,13 @@ Each micro-batch replaces the silver rows of every symbol it brings a newer
 the batch are cleaned and written over that symbol's partition. Bar dates are
 never used to drop late data, because a snapshot restates old history.
 
-Silver files carry each row's ``run_date`` so that a batch can tell whether it
-is newer than what is stored; ``read_silver`` hides it. Progress is kept in a
-checkpoint folder, and each batch's write replaces whole partitions, so a
-batch replayed after a failure writes the same files again: no loss, no
+Silver files carry each row's ``run_date``, and a small state table beside
+them records, per batch, the newest run date taken for each symbol it
+touched. ``read_silver`` keeps only rows of each symbol's newest recorded run
+date, so a snapshot whose every element is dropped still retires the
+symbol's older rows. Progress is kept in a checkpoint folder, and each
+batch's writes replace whole partitions (its own state partition included),
+so a batch replayed after a failure writes the same files again: no loss, no
 repeats. ``trigger(availableNow=True)`` processes whatever has landed, then
 stops.
 """
@@ -28,40 +31,39 @@ from barlake.sources.workspace import reliable_checkpoint
 STORED_SCHEMA = "Date date, Open double, High double, Low double, Close double, Volume bigint, run_date date, Symbol string"
 
 
-def _stored_run_dates(spark: SparkSession, silver_path: str, symbols: list[str]) -> DataFrame | None:
-    # Only the batch's symbol folders are read: the literal list prunes the
-    # partitions, so a batch costs what it brings, not the size of silver.
-    # The list holds symbol names, at most one per configured ticker.
+STATE_SCHEMA = "Symbol string, run_date date, batch_id bigint"
+
+
+def _state_path(silver_path: str) -> str:
+    return silver_path.rstrip("/") + "_state"
+
+
+def _current_state(spark: SparkSession, silver_path: str) -> DataFrame | None:
+    # Newest run date taken per symbol, over all batches: one row per symbol.
     try:
-        stored = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
+        state = spark.read.schema(STATE_SCHEMA).parquet(_state_path(silver_path))
     except AnalysisException:  # no batch has written yet
         return None
-    return (
-        stored.where(F.col("Symbol").isin(symbols))
-        .groupBy("Symbol")
-        .agg(F.max("run_date").alias("_stored"))
-    )
+    return state.groupBy("Symbol").agg(F.max("run_date").alias("_stored"))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str, batch_id: int = 0) -> None:
     """Merge one batch of snapshot rows into the silver table at
     ``silver_path``."""
     # Each symbol's newest run date in the batch: an aggregation, so a symbol
     # with an outsized snapshot is combined map-side, not sent to one task.
     heads = batch.groupBy(F.col("symbol").alias("Symbol")).agg(F.max("run_date").alias("_incoming"))
-    heads = reliable_checkpoint(heads)
-    symbols = [r["Symbol"] for r in heads.select("Symbol").collect()]
-    stored = _stored_run_dates(spark, silver_path, symbols)
+    stored = _current_state(spark, silver_path)
     if stored is not None:
         heads = heads.join(stored, "Symbol", "left").where(
             F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
-        )
+        ).drop("_stored")
+    # Cut lineage: the state read above is rewritten at the end of the batch.
+    heads = reliable_checkpoint(heads)
     wanted = heads.select(F.col("Symbol").alias("symbol"), F.col("_incoming").alias("run_date"))
     chosen = batch.join(wanted, ["symbol", "run_date"], "left_semi")
     parsed = parse_snapshots(chosen, keep=("symbol", "run_date"))
     rows = clean_bars(parsed, carry=("run_date",))
-    # Cut lineage: the write below replaces partitions of the table read above.
-    rows = reliable_checkpoint(rows)
     (
         rows.select("Date", "Open", "High", "Low", "Close", "Volume", "run_date", "Symbol")
         .hint("rebalance", "Symbol")
@@ -71,6 +73,14 @@ def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str) -> None
         .partitionBy("Symbol")
         .parquet(silver_path)
     )
+    (
+        heads.select("Symbol", F.col("_incoming").alias("run_date"), F.lit(batch_id).cast("long").alias("batch_id"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(_state_path(silver_path))
+    )
 
 
 def start_snapshot_pickup(
@@ -78,7 +88,7 @@ def start_snapshot_pickup(
 ) -> StreamingQuery:
     """Start the pickup stream from snapshot files under ``landing_path``."""
     stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_path)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: apply_batch(spark, df, silver_path)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, silver_path, bid)).option(
         "checkpointLocation", checkpoint_path
     )
     if available_now:
@@ -87,5 +97,11 @@ def start_snapshot_pickup(
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The stream-maintained silver table in silver columns."""
-    return spark.read.schema(STORED_SCHEMA).parquet(silver_path).select(*SILVER_ORDER)
+    """The stream-maintained silver table in silver columns: each symbol's
+    rows of its newest recorded snapshot."""
+    rows = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
+    state = _current_state(spark, silver_path)
+    if state is None:
+        return rows.select(*SILVER_ORDER)
+    newest = state.select("Symbol", F.col("_stored").alias("run_date"))
+    return rows.join(newest, ["Symbol", "run_date"], "left_semi").select(*SILVER_ORDER)
