@@ -63,25 +63,30 @@ def scan_bronze_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, prices and volume of every landed element, unrounded."""
     return cleaning.project_ohlcv(cleaning.parse_snapshots(_snapshots(spark, tables_dir)))
 
 
 def tag_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed element's date with the symbol of its folder."""
     e = cleaning.parse_snapshots(_snapshots(spark, tables_dir), keep=("run_date", "symbol", "pos"))
     return cleaning.tag_symbol(e).select("run_date", "pos", "Date", "Symbol")
 
 
 def drop_incomplete_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed elements whose four prices are present and not NaN, unrounded."""
     e = cleaning.project_ohlcv(cleaning.parse_snapshots(_snapshots(spark, tables_dir)))
     return cleaning.drop_incomplete_bars(e)
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows from every landed element: rounded to cents, incomplete bars dropped."""
     e = cleaning.parse_snapshots(_snapshots(spark, tables_dir), keep=("symbol",))
     return cleaning.clean_bars(e)
 
 
 def round_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor prices rounded half up to cents."""
     f = read_table(spark, tables_dir, "fetched_bars")
     return cleaning.round_prices(f.select("ticker", "bar_time", "open", "high", "low", "close"), ("open", "high", "low", "close"))
 
@@ -104,6 +109,7 @@ def quarantine_bad_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each configured ticker with the symbol that names its folders and rows."""
     return snapshots.normalize_symbol(read_table(spark, tables_dir, "universe"))
 
 
@@ -118,22 +124,27 @@ def format_bar_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticker_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols that two or more configured tickers map to."""
     return snapshots.ticker_collisions(read_table(spark, tables_dir, "universe"))
 
 
 def latest_snapshot_per_symbol(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Each landed symbol's newest run date on or before a day, its size and snapshot count."""
     return snapshots.latest_snapshot_per_symbol(_snapshot_keys(spark, tables_dir), run_date)
 
 
 def missing_snapshots(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Symbols listed on a run date with no snapshot landed that day."""
     return snapshots.missing_snapshots(read_table(spark, tables_dir, "universe"), _snapshot_keys(spark, tables_dir), run_date)
 
 
 def snapshot_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars restated or added between each symbol's consecutive snapshots."""
     return snapshots.snapshot_restatements(_snapshots(spark, tables_dir))
 
 
 def symbols_without_silver(spark: SparkSession, tables_dir: str, day=RUN_DATE) -> DataFrame:
+    """Listed symbols missing from silver, and silver symbols no longer listed."""
     return snapshots.symbols_without_silver(read_table(spark, tables_dir, "universe"), silver_bars(spark, tables_dir), day)
 
 
@@ -141,22 +152,27 @@ def symbols_without_silver(spark: SparkSession, tables_dir: str, day=RUN_DATE) -
 
 
 def check_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (Symbol, Date) key of silver found on two or more rows."""
     return quality.check_unique_key(silver_bars(spark, tables_dir))
 
 
 def check_ohlc_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each of the five price-order assertions."""
     return quality.check_ohlc_consistency(silver_bars(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count of each silver column."""
     return quality.check_not_null(silver_bars(spark, tables_dir))
 
 
 def check_positive_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose open, high, low or close is 0 or less, or NaN."""
     return quality.check_positive_prices(silver_bars(spark, tables_dir))
 
 
 def check_volume_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a negative volume."""
     return quality.check_volume_range(silver_bars(spark, tables_dir))
 
 
@@ -176,18 +192,22 @@ def quality_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with the previous bar's close."""
     return returns.previous_close(silver_bars(spark, tables_dir))
 
 
 def simple_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's simple return against the previous bar."""
     return returns.simple_returns(silver_bars(spark, tables_dir))
 
 
 def log_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's log return against the previous bar."""
     return returns.log_returns(silver_bars(spark, tables_dir))
 
 
 def drop_first_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with a previous close, each symbol's first bar removed."""
     return returns.drop_first_bar(silver_bars(spark, tables_dir))
 
 
@@ -198,10 +218,12 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def moving_average_7(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's close with its 7-bar moving average."""
     return rolling.moving_averages(silver_bars(spark, tables_dir), lengths=(7,))
 
 
 def moving_average_21(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's close with its 21-bar moving average."""
     return rolling.moving_averages(silver_bars(spark, tables_dir), lengths=(21,))
 
 
@@ -212,10 +234,12 @@ def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample deviation of the last 30 log returns at every bar after the first."""
     return rolling.rolling_deviation(silver_bars(spark, tables_dir))
 
 
 def annualize_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 30-return volatility at every bar, annualised by the square root of 252."""
     return rolling.rolling_volatility(silver_bars(spark, tables_dir), periods_per_year=PERIODS_PER_YEAR)
 
 
@@ -230,6 +254,7 @@ def assemble_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_as_of(spark: SparkSession, tables_dir: str, as_of=POINT_IN_TIME) -> DataFrame:
+    """The per-symbol summary from bars dated on or before a point in time."""
     return summary.summary_as_of(silver_bars(spark, tables_dir), as_of)
 
 
@@ -241,46 +266,57 @@ def materialize_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's latest bar date."""
     return summary.latest_date(silver_bars(spark, tables_dir))
 
 
 def attach_latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyed bar with its symbol's latest date."""
     return summary.attach_latest_date(silver_bars(spark, tables_dir))
 
 
 def latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole bar at each symbol's latest date."""
     return summary.latest_bar(silver_bars(spark, tables_dir))
 
 
 def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return and annualised volatility at each symbol's latest bar."""
     return summary.latest_metrics(silver_bars(spark, tables_dir))
 
 
 def calendar_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's latest date and the cutoff date of every summary horizon."""
     return summary.calendar_cutoffs(silver_bars(spark, tables_dir))
 
 
 def rank_before_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and horizon, the bars on or before the cutoff ranked newest first."""
     return summary.rank_before_cutoff(silver_bars(spark, tables_dir))
 
 
 def top1_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and horizon, the anchor bar on or before the cutoff."""
     return summary.top1_per_symbol(silver_bars(spark, tables_dir))
 
 
 def pivot_anchor_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's six horizon anchor closes as columns."""
     return summary.pivot_anchor_prices(silver_bars(spark, tables_dir))
 
 
 def period_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's cumulative return over one week to five years."""
     return summary.period_returns(silver_bars(spark, tables_dir))
 
 
 def trailing_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's bars within the year ending at its latest bar."""
     return summary.trailing_year(silver_bars(spark, tables_dir))
 
 
 def high_low_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's highest and lowest close over the year ending at its latest bar."""
     return summary.high_low_52w(silver_bars(spark, tables_dir))
 
 
@@ -288,17 +324,20 @@ def high_low_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_lookup(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+    """One symbol's summary row (default: the smallest symbol)."""
     silver = silver_bars(spark, tables_dir)
     s = _default_symbol(silver, symbol)
     return summary.ohlcv_summary(serving.symbol_bars(silver, s))
 
 
 def date_range_filter(spark: SparkSession, tables_dir: str, symbol: str | None = None, start=CHART_START) -> DataFrame:
+    """One symbol's moving-average rows from a start date on (default: the smallest symbol, 2026-01-01)."""
     silver = silver_bars(spark, tables_dir)
     return serving.date_range_filter(silver, _default_symbol(silver, symbol), start)
 
 
 def order_by_date(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+    """One symbol's closes in ascending date order (default: the smallest symbol)."""
     silver = silver_bars(spark, tables_dir)
     return serving.order_by_date(silver, _default_symbol(silver, symbol))
 
@@ -306,39 +345,48 @@ def order_by_date(spark: SparkSession, tables_dir: str, symbol: str | None = Non
 def price_history(
     spark: SparkSession, tables_dir: str, symbol: str | None = None, period: str = CHART_PERIOD, as_of=AS_OF
 ) -> DataFrame:
+    """One symbol's chart series for a period counted back from an as-of date."""
     silver = silver_bars(spark, tables_dir)
     return serving.price_history(silver, _default_symbol(silver, symbol), period, as_of)
 
 
 def period_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged request's chart period, first chart date and validity."""
     return serving.request_periods(read_table(spark, tables_dir, "chart_requests"))
 
 
 def price_history_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chart series of every logged request."""
     return serving.price_history_for_requests(read_table(spark, tables_dir, "chart_requests"), silver_bars(spark, tables_dir))
 
 
 def summary_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged request with its symbol's summary figures."""
     return serving.summary_for_requests(read_table(spark, tables_dir, "chart_requests"), _summary(spark, tables_dir))
 
 
 def asof_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged request, its symbol's last close on or before the request's UTC date."""
     return serving.asof_prices(read_table(spark, tables_dir, "chart_requests"), silver_bars(spark, tables_dir))
 
 
 def quote_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's quote card figures."""
     return serving.quote_card(_summary(spark, tables_dir))
 
 
 def format_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's quote card as display text."""
     return serving.format_quote(serving.quote_card(_summary(spark, tables_dir)))
 
 
 def implied_previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's previous close recovered from its summary row."""
     return serving.implied_previous_close(_summary(spark, tables_dir))
 
 
 def stale_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Symbols whose latest bar is more than a week old at the as-of date."""
     return serving.stale_symbols(silver_bars(spark, tables_dir), as_of)
 
 
@@ -346,22 +394,27 @@ def stale_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
 
 
 def approx_session_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct browser sessions that requested each symbol."""
     return market.approx_session_reach(read_table(spark, tables_dir, "chart_requests"))
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the count and approximate 5th, 50th and 95th percentiles of daily returns across symbols."""
     return market.approx_return_quantiles(silver_bars(spark, tables_dir))
 
 
 def advance_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many symbols closed up, down and unchanged."""
     return market.advance_decline(silver_bars(spark, tables_dir))
 
 
 def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's mean volume over its last 20 and 60 bars."""
     return profile.volume_profile(silver_bars(spark, tables_dir))
 
 
 def max_drawdown_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's deepest fall from its running peak within the trailing year."""
     return profile.max_drawdown_52w(silver_bars(spark, tables_dir))
 
 
@@ -380,6 +433,7 @@ def land_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> Da
 
 
 def select_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """One run date's parsed elements of the symbols listed that day."""
     sel = pipeline.select_snapshot(_snapshots(spark, tables_dir), read_table(spark, tables_dir, "universe"), run_date)
     return sel.elements
 
@@ -400,6 +454,7 @@ def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver stored by symbol and exposed to SQL in place as a partitioned table."""
     path = lake.write_silver(silver_bars(spark, tables_dir), fresh_dir(spark, "silver") + "/ohlcv")
     return lake.register_silver_table(spark, path)
 
