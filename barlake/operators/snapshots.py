@@ -80,7 +80,12 @@ def symbols_without_silver(universe: DataFrame, silver: DataFrame, day) -> DataF
     """Symbols listed on ``day`` with no silver row (``listed_only``) and
     silver symbols not listed (``silver_only``). Columns: symbol, side."""
     listed = listed_symbols(universe, day).select("symbol", F.lit(True).alias("_listed"))
-    stored = silver.select(F.col("Symbol").alias("symbol")).distinct().select("symbol", F.lit(True).alias("_stored"))
+    stored = (
+        silver.select(F.col("Symbol").alias("symbol"))
+        .where(F.col("symbol").isNotNull())
+        .distinct()
+        .select("symbol", F.lit(True).alias("_stored"))
+    )
     both = listed.join(stored, "symbol", "full")
     side = F.when(F.col("_stored").isNull(), F.lit("listed_only")).when(F.col("_listed").isNull(), F.lit("silver_only"))
     return both.select("symbol", side.alias("side")).where(F.col("side").isNotNull())

@@ -143,3 +143,19 @@ def test_clustered_layout_round_trip_and_pushdown(spark, data_dir, scratch):
     assert "EqualTo(Symbol,007421)" in one._jdf.queryExecution().executedPlan().toString()
     with pytest.raises(ValueError):
         lake.write_silver(silver, f"{scratch}/other", layout="random")
+
+
+def test_strict_selection_names_missing_symbols(spark):
+    universe = spark.createDataFrame(
+        [("HAS.NX", dt.date(2020, 1, 1), None), ("LACKS.NX", dt.date(2020, 1, 1), None)],
+        "ticker string, added_on date, removed_on date",
+    )
+    snaps = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), "HAS", 0, '{"Date": "2024-01-01", "Close": 1.0}')],
+        "run_date date, symbol string, pos int, payload string",
+    )
+    sel = pipeline.select_snapshot(snaps, universe, dt.date(2024, 1, 2))
+    assert [r[0] for r in sel.missing.collect()] == ["LACKS"]
+    assert sel.elements.count() == 1
+    with pytest.raises(pipeline.MissingSnapshotsError, match="LACKS"):
+        pipeline.select_snapshot(snaps, universe, dt.date(2024, 1, 2), strict=True)
