@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Currency sign of the reference market's quote card (Indian rupee).
+# Currency sign printed on quote cards (Indian rupee).
 RUPEE_SIGN = "₹"
 
 
