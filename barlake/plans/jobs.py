@@ -22,7 +22,7 @@ from barlake.functions.calendar import date_text, local_date
 from barlake.functions.payload import spread_for_parsing
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
-from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, snapshots, summary
+from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
 from barlake.sources.tables import broadcast_if_small, read_table, silver_bars
@@ -143,6 +143,11 @@ def snapshot_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_restatements(_snapshots(spark, tables_dir))
 
 
+def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, days its exchange traded inside its history without a bar."""
+    return sessions.missing_sessions(silver_bars(spark, tables_dir), read_table(spark, tables_dir, "universe"))
+
+
 def symbols_without_silver(spark: SparkSession, tables_dir: str, day=RUN_DATE) -> DataFrame:
     """Listed symbols missing from silver, and silver symbols no longer listed."""
     return snapshots.symbols_without_silver(read_table(spark, tables_dir, "universe"), silver_bars(spark, tables_dir), day)

@@ -14,6 +14,7 @@ from barlake.sources import bronze, lake
 from barlake.sources.tables import read_table
 from conftest import SILVER_DDL
 
+# Made-up silver rows for the test, with awkward symbols.
 ROWS = [
     (dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, "007421"),
     (dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, "007421"),

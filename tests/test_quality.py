@@ -7,6 +7,7 @@ import datetime as dt
 from barlake.operators import quality
 from conftest import SILVER_DDL
 
+# Made-up silver rows for the test, each breaking known assertions.
 Q = dt.date(2024, 1, 1)
 ROWS = [
     (Q, 10.0, 12.0, 9.0, 11.0, 0, "Q"),

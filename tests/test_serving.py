@@ -142,3 +142,17 @@ def test_salted_request_joins_give_the_same_rows(spark, data_dir):
     ):
         assert salted.columns == plain.columns
         assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_missing_sessions_salted_equals_plain(spark, data_dir):
+    from collections import Counter
+
+    from barlake.operators import sessions
+
+    tables = str(data_dir / "odd")
+    silver = read_table(spark, tables, "daily_bars")
+    universe = read_table(spark, tables, "universe")
+    plain = sessions.missing_sessions(silver, universe)
+    salted = sessions.missing_sessions(silver, universe, rows_per_task=2)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+    assert plain.count() > 0
