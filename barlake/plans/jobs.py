@@ -25,7 +25,7 @@ from barlake.functions.symbols import ticker_suffix
 from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
-from barlake.sources.tables import broadcast_if_small, read_table, silver_bars
+from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, table_path
 from barlake.sources.workspace import fresh_dir
 
 # The sample lake's latest run date and default as-of dates.
@@ -475,7 +475,8 @@ def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """The run date's snapshot copied to a second location and read back."""
     dest = fresh_dir(spark, "publish") + "/bronze"
-    bronze.publish_snapshot(_snapshot_keys(spark, tables_dir), run_date, dest, source=tables_dir)
+    source = table_path(tables_dir, "bar_snapshots")
+    bronze.publish_snapshot(_snapshot_keys(spark, tables_dir), run_date, dest, source=source)
     published = bronze.read_published_snapshots(spark, dest)
     return published.where(F.col("run_date") == F.lit(run_date))
 
