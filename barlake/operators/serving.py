@@ -33,11 +33,13 @@ def _date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
-    """Each request once. Rows sharing a ``request_id`` are copies, so any one
-    stands for all; the aggregation collapses copies map-side."""
-    others = [c for c in requests.columns if c != "request_id"]
-    return requests.groupBy("request_id").agg(*[F.any_value(c).alias(c) for c in others])
+def unique_requests(requests: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Each request once, with ``columns`` (default: all). Rows sharing a
+    ``request_id`` are identical copies, so a distinct over the needed columns
+    keeps one row per request: a hash aggregation that collapses copies
+    map-side and shuffles only those columns."""
+    cols = [c for c in (columns or requests.columns) if c != "request_id"]
+    return requests.select("request_id", *cols).distinct()
 
 
 def summary_lookup(summary: DataFrame, symbol: str) -> DataFrame:
@@ -80,7 +82,9 @@ def price_history(silver: DataFrame, symbol: str, period: str = "1m", as_of=None
 def request_periods(requests: DataFrame) -> DataFrame:
     """Each request's normalized period label, chart start and validity.
     Columns: request_id, period, start_date, valid."""
-    r = unique_requests(requests).select("request_id", normalize_period("period").alias("period"), "requested_at")
+    r = unique_requests(requests, ("period", "requested_at")).select(
+        "request_id", normalize_period("period").alias("period"), "requested_at"
+    )
     start = period_start("period", utc_date("requested_at"))
     return r.select("request_id", "period", start.alias("start_date"), start.isNotNull().alias("valid"))
 
@@ -98,7 +102,7 @@ def price_history_for_requests(
     spread over several tasks, each with a copy of that symbol's bars
     (``salted_join``).
     """
-    r = unique_requests(requests).select(
+    r = unique_requests(requests, ("symbol", "period", "requested_at")).select(
         "request_id",
         typed_symbol("symbol").alias("Symbol"),
         period_start(normalize_period("period"), utc_date("requested_at")).alias("_start"),
@@ -112,7 +116,7 @@ def summary_for_requests(requests: DataFrame, summary: DataFrame, rows_per_task:
     """Every request whose typed symbol has a summary row, with that row's
     headline figures. Columns: request_id, Symbol, Latest_Date, Latest_Close,
     return_1d, High_52W, Low_52W, Volatility."""
-    r = unique_requests(requests).select("request_id", typed_symbol("symbol").alias("Symbol"))
+    r = unique_requests(requests, ("symbol",)).select("request_id", typed_symbol("symbol").alias("Symbol"))
     s = summary.select("Symbol", "Latest_Date", "Latest_Close", "return_1d", "High_52W", "Low_52W", "Volatility")
     return salted_join(r, s, ["Symbol"], ["request_id"], rows_per_task=rows_per_task).select(
         "request_id", "Symbol", "Latest_Date", "Latest_Close", "return_1d", "High_52W", "Low_52W", "Volatility"
@@ -131,7 +135,7 @@ def asof_prices(requests: DataFrame, silver: DataFrame, rows_per_task: int = ROW
     an equi-key, so a popular symbol's requests never pile up in the window,
     and a popular (symbol, day) is spread over several tasks.
     """
-    r = unique_requests(requests).select(
+    r = unique_requests(requests, ("symbol", "requested_at")).select(
         "request_id", typed_symbol("symbol").alias("Symbol"), utc_date("requested_at").alias("_day")
     )
     probes = r.where(F.col("Symbol").isNotNull()).select("Symbol", F.col("_day").alias("Date")).distinct()

@@ -23,9 +23,8 @@ def symbol_exchanges(universe: DataFrame) -> DataFrame:
     pairs = universe.select(
         ticker_symbol("ticker").alias("Symbol"), ticker_suffix(F.trim("ticker")).alias("suffix")
     ).distinct()
-    return pairs.groupBy("Symbol").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("suffix").alias("suffix")
-    ).where(F.col("_n") == 1).drop("_n")
+    single = pairs.groupBy("Symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+    return pairs.join(single, "Symbol", "left_semi")
 
 
 def missing_sessions(silver: DataFrame, universe: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
