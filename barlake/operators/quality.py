@@ -4,10 +4,11 @@ A check selects violating rows and passes when there are none. A predicate
 that is NULL is not a violation, except in the not-null checks. NaN compares
 above every number, as in Spark SQL, and counts as a bad price.
 
-All counts come from one scan: an aggregation on (Symbol, Date) takes each
-key's row count and per-key violation counts (partial aggregation collapses
-repeated rows before the shuffle), then a global aggregation sums them and
-counts the keys on two or more rows.
+All counts come from one scan. With the unique-key check, an aggregation on
+(Symbol, Date) takes each key's row count and per-key violation counts
+(partial aggregation collapses repeated rows before the shuffle), then a
+global aggregation sums them and counts the keys on two or more rows. Row
+checks alone are one global aggregation.
 """
 
 from __future__ import annotations
@@ -58,6 +59,10 @@ def _counts(silver: DataFrame, names: tuple[str, ...]) -> DataFrame:
     # One row: violations per check in ``names``.
     preds = row_violations()
     row_names = [n for n in names if n != UNIQUE_CHECK]
+    if UNIQUE_CHECK not in names:
+        # Row checks alone need no key grouping: one global aggregation whose
+        # partial counts are combined per map task.
+        return silver.agg(*[F.count_if(preds[n]).alias(n) for n in row_names])
     per_key = silver.groupBy("Symbol", "Date").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(preds[n]).alias(n) for n in row_names],
