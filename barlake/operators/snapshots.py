@@ -91,6 +91,15 @@ def symbols_without_silver(universe: DataFrame, silver: DataFrame, day) -> DataF
     return both.select("symbol", side.alias("side")).where(F.col("side").isNotNull())
 
 
+def _usable_closes(snapshots: DataFrame) -> DataFrame:
+    # Elements with a Date and a numeric, non-NaN close. The parse runs in a
+    # one-row generator so later filters never re-parse the text.
+    one = F.struct(F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
+    raw = snapshots.select("symbol", "run_date", F.inline(F.array(one)))
+    parsed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), F.col("_j.Close").alias("close"))
+    return parsed.where(F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close"))
+
+
 def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
     """Bars that changed between a symbol's consecutive snapshots.
 
@@ -102,11 +111,7 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
     Columns: symbol, Date, old_run_date, new_run_date, kind, old_close,
     new_close.
     """
-    one = F.struct(F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
-    raw = snapshots.select("symbol", "run_date", F.inline(F.array(one)))
-    parsed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), F.col("_j.Close").alias("close"))
-    ok = F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close")
-    usable = parsed.where(ok)
+    usable = _usable_closes(snapshots)
     bars = usable.groupBy("symbol", "run_date", "Date").agg(
         F.min("close").alias("_lo"), F.max("close").alias("_hi")
     )
@@ -151,3 +156,47 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
         F.when(restated, F.col("old_close")).alias("old_close"),
         "new_close",
     ).where(F.col("kind").isNotNull())
+
+
+def snapshot_closes(snapshots: DataFrame) -> DataFrame:
+    """One close per (symbol, run_date, Date): elements with a Date and a
+    numeric, non-NaN close; a Date whose elements disagree is dropped.
+    Columns: symbol, run_date, Date, close."""
+    g = _usable_closes(snapshots).groupBy("symbol", "run_date", "Date").agg(F.min("close").alias("_lo"), F.max("close").alias("_hi"))
+    return g.where(F.col("_lo") == F.col("_hi")).select("symbol", "run_date", "Date", F.col("_lo").alias("close"))
+
+
+def restatement_impact(snapshots: DataFrame) -> DataFrame:
+    """How much each snapshot moved the one before it, per symbol and pair of
+    consecutive run dates: ``restated``, bars in both with different closes;
+    ``returns_changed``, bars in both whose daily return (against the previous
+    bar of the same snapshot) differs, NULL included; ``max_return_change``,
+    the largest absolute change of a return defined in both (NULL if none).
+    Pairs sharing no bar report zeros. Columns: symbol, old_run_date,
+    new_run_date, restated, returns_changed, max_return_change."""
+    closes = snapshot_closes(snapshots)
+    w = Window.partitionBy("symbol", "run_date").orderBy("Date")
+    prev = F.lag("close").over(w)
+    rets = closes.select("symbol", "run_date", "Date", "close", F.try_divide(F.col("close") - prev, prev).alias("ret"))
+    runs = snapshots.select("symbol", "run_date").distinct()
+    rw = Window.partitionBy("symbol").orderBy("run_date")
+    pairs = runs.select(
+        "symbol", F.lag("run_date").over(rw).alias("old_run_date"), F.col("run_date").alias("new_run_date")
+    ).where(F.col("old_run_date").isNotNull())
+    new = rets.select("symbol", F.col("run_date").alias("new_run_date"), "Date", F.col("close").alias("_nc"), F.col("ret").alias("_nr"))
+    old = rets.select("symbol", F.col("run_date").alias("old_run_date"), "Date", F.col("close").alias("_oc"), F.col("ret").alias("_or"))
+    both = pairs.join(new, ["symbol", "new_run_date"]).join(old, ["symbol", "old_run_date", "Date"])
+    per_pair = both.groupBy("symbol", "old_run_date", "new_run_date").agg(
+        F.count_if(F.col("_nc") != F.col("_oc")).alias("restated"),
+        F.count_if(~F.col("_nr").eqNullSafe(F.col("_or"))).alias("returns_changed"),
+        F.max(F.abs(F.col("_nr") - F.col("_or"))).alias("max_return_change"),
+    )
+    out = pairs.join(per_pair, ["symbol", "old_run_date", "new_run_date"], "left")
+    return out.select(
+        "symbol",
+        "old_run_date",
+        "new_run_date",
+        F.coalesce("restated", F.lit(0).cast("long")).alias("restated"),
+        F.coalesce("returns_changed", F.lit(0).cast("long")).alias("returns_changed"),
+        "max_return_change",
+    )

@@ -148,6 +148,11 @@ def missing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.missing_sessions(silver_bars(spark, tables_dir), read_table(spark, tables_dir, "universe"))
 
 
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and consecutive snapshots, restated bars and changed daily returns."""
+    return snapshots.restatement_impact(_snapshots(spark, tables_dir))
+
+
 def symbols_without_silver(spark: SparkSession, tables_dir: str, day=RUN_DATE) -> DataFrame:
     """Listed symbols missing from silver, and silver symbols no longer listed."""
     return snapshots.symbols_without_silver(read_table(spark, tables_dir, "universe"), silver_bars(spark, tables_dir), day)

@@ -241,3 +241,44 @@ def test_projection_tagging_and_dropping_match_plain_python(spark, data_dir):
     tagged = [(rd, p, v["Date"], s) for rd, s, p, v in brute]
     a, b = differences(jobs.tag_symbol(spark, tables).collect(), tagged, digits=15)
     assert not a and not b, (a, b)
+
+
+def test_restatement_impact_matches_plain_python(spark, data_dir):
+    table = read_table(spark, str(data_dir / "odd"), "bar_snapshots")
+    per = {}
+    for rd, s, _p, v in _brute(table):
+        c = v["Close"]
+        if v["Date"] is not None and c is not None and c == c:
+            per.setdefault(s, {}).setdefault(rd, {}).setdefault(v["Date"], set()).add(c)
+    runs = {}
+    for r in table.select("symbol", "run_date").distinct().collect():
+        runs.setdefault(r["symbol"], set()).add(r["run_date"])
+
+    def returns(snap):
+        days = sorted(d for d, cs in snap.items() if len(cs) == 1)
+        closes = {d: next(iter(snap[d])) for d in days}
+        out, prev = {}, None
+        for d in days:
+            out[d] = None if prev is None or prev == 0 else (closes[d] - prev) / prev
+            prev = closes[d]
+        return closes, out
+
+    expected = []
+    for s, rds in runs.items():
+        order = sorted(rds)
+        for old, new in zip(order, order[1:]):
+            oc, orr = returns(per.get(s, {}).get(old, {}))
+            nc, nr = returns(per.get(s, {}).get(new, {}))
+            common = [d for d in nc if d in oc]
+            changes = [abs(nr[d] - orr[d]) for d in common if nr[d] is not None and orr[d] is not None]
+            expected.append((
+                s, old, new,
+                sum(1 for d in common if nc[d] != oc[d]),
+                sum(1 for d in common if nr[d] != orr[d]),
+                max(changes) if changes else None,
+            ))
+    from barlake.plans import jobs
+
+    got = jobs.restatement_impact(spark, str(data_dir / "odd")).collect()
+    a, b = differences(got, expected, digits=12)
+    assert not a and not b, (a, b)
