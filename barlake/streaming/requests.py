@@ -15,6 +15,7 @@ into the final table: requests are summed, sessions counted distinct.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,9 +66,11 @@ def start_request_counts(
 def request_counts(spark: SparkSession, store_path: str) -> DataFrame:
     """Final counts: Symbol, hour, requests (distinct requests) and sessions
     (distinct sessions)."""
-    partials = spark.read.schema("Symbol string, hour timestamp, session_id bigint, requests bigint, batch_id bigint").parquet(
-        store_path
-    )
+    schema = "Symbol string, hour timestamp, session_id bigint, requests bigint, batch_id bigint"
+    try:
+        partials = spark.read.schema(schema).parquet(store_path)
+    except AnalysisException:  # nothing counted yet
+        partials = spark.createDataFrame([], schema)
     return partials.groupBy("Symbol", "hour").agg(
         F.sum("requests").alias("requests"), F.count_distinct("session_id").alias("sessions")
     )

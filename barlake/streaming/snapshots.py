@@ -99,7 +99,10 @@ def start_snapshot_pickup(
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The stream-maintained silver table in silver columns: each symbol's
     rows of its newest recorded snapshot."""
-    rows = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
+    try:
+        rows = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
+    except AnalysisException:  # nothing picked up yet
+        rows = spark.createDataFrame([], STORED_SCHEMA)
     state = _current_state(spark, silver_path)
     if state is None:
         return rows.select(*SILVER_ORDER)

@@ -53,3 +53,8 @@ def test_request_counts_drop_copies_and_count_late_requests(spark, scratch):
     counting.start_request_counts(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
     got = [tuple(r) for r in counting.request_counts(spark, f"{scratch}/store").collect()]
     assert got == [("ABC", dt.datetime(2024, 1, 1, 10, 0), 2, 2)]
+
+
+def test_reading_before_any_batch_gives_empty_tables(spark, scratch):
+    assert pickup.read_silver(spark, f"{scratch}/none").count() == 0
+    assert counting.request_counts(spark, f"{scratch}/none").columns == ["Symbol", "hour", "requests", "sessions"]
