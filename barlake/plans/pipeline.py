@@ -63,7 +63,8 @@ def select_snapshot(snapshots: DataFrame, universe: DataFrame, run_date, strict:
     elements = parse_snapshots(day.join(listed, "symbol", "left_semi"), keep=("symbol", "pos"))
     missing = listed.join(day.select("symbol").distinct(), "symbol", "left_anti")
     if strict:
-        names = [r.symbol for r in missing.orderBy("symbol").limit(50).collect()]
+        # At most one name per configured ticker.
+        names = [r.symbol for r in missing.orderBy("symbol").collect()]
         if names:
             raise MissingSnapshotsError(f"no snapshot on {_day(run_date)} for: {', '.join(names)}")
     return SnapshotSelection(elements, missing)
