@@ -8,7 +8,10 @@ import pytest
 
 from barlake.plans import jobs
 
-QUERIES = ("ohlcv_summary", "daily_returns", "clean_bars", "quality_report", "format_quote", "asof_prices", "period_start")
+QUERIES = (
+    "ohlcv_summary", "daily_returns", "clean_bars", "quality_report", "format_quote", "asof_prices", "period_start",
+    "format_bar_date", "land_snapshot", "price_history_for_requests", "missing_sessions",
+)
 
 
 def _rows(spark, name, tables):
