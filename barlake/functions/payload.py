@@ -82,30 +82,6 @@ def raw_element(payload) -> Column:
     return F.from_json(_col(payload), BRONZE_READ_SCHEMA, _JSON_OPTIONS)
 
 
-def spread_for_parsing(df):
-    """A table scan ``df`` over at least as many partitions as the cluster
-    has cores.
-
-    Parsing is CPU-bound: text read as fewer splits than cores (a small file
-    with one row group) would be parsed by few tasks. A large input already
-    has enough splits and is returned as it is, without a shuffle. Call it on
-    a scan: counting the partitions of a plan with shuffles would run them."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def parse_once(df, payload: str = "payload", alias: str = "_raw"):
-    """``df`` with ``raw_element`` of ``payload`` as column ``alias``.
-
-    The parse runs in a one-row generator: filters on parsed fields then stay
-    above it instead of being pushed down with the whole parse inlined, so
-    every payload is parsed exactly once."""
-    parsed = F.inline(F.array(F.struct(raw_element(payload).alias(alias))))
-    return df.select("*", parsed)
-
-
 def typed_fields(raw, payload) -> list[Column]:
     """The eight parsed fields (``ELEMENT_FIELDS``) from ``raw_element``."""
     return _typed_fields(_col(raw), _col(payload))

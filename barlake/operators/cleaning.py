@@ -15,12 +15,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.payload import BAR_FIELDS, ELEMENT_FIELDS, PRICE_FIELDS, bad_fields, parse_once, typed_fields
+from barlake.functions.payload import BAR_FIELDS, ELEMENT_FIELDS, PRICE_FIELDS, bad_fields, raw_element, typed_fields
 from barlake.functions.prices import round_price
 
 SILVER_ORDER = ("Date", "Open", "High", "Low", "Close", "Volume", "Symbol")
 
 
+def parse_once(df: DataFrame, payload: str = "payload", alias: str = "_raw") -> DataFrame:
+    """``df`` with ``raw_element`` of ``payload`` as column ``alias``.
+
+    The parse runs in a one-row generator: filters on parsed fields then stay
+    above it instead of being pushed down with the whole parse inlined, so
+    every payload is parsed exactly once."""
+    parsed = F.inline(F.array(F.struct(raw_element(payload).alias(alias))))
+    return df.select("*", parsed)
+
+
 def parse_snapshots(snapshots: DataFrame, keep: tuple[str, ...] = ("run_date", "symbol", "pos")) -> DataFrame:
     """Snapshot rows with the eight parsed fields (``ELEMENT_FIELDS``).
 

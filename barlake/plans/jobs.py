@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import date_text, local_date
-from barlake.functions.payload import spread_for_parsing
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
 from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
-from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, table_path
+from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, spread_for_parsing, table_path
 from barlake.sources.workspace import fresh_dir
 
 # The sample lake's latest run date and default as-of dates.

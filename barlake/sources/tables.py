@@ -8,6 +8,7 @@ number and column types do not drift with the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SILVER_SCHEMA = T.StructType(
@@ -58,6 +59,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows;
     otherwise returned as it is, for a shuffled join. The check reads at most
     ``max_rows + 1`` rows."""
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """A table scan ``df`` over at least as many partitions as the cluster
+    has cores.
+
+    Parsing is CPU-bound: text read as fewer splits than cores (a small file
+    with one row group) would be parsed by few tasks. A large input already
+    has enough splits and is returned as it is, without a shuffle. Call it on
+    a scan: counting the partitions of a plan with shuffles would run them."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
