@@ -282,3 +282,18 @@ def test_restatement_impact_matches_plain_python(spark, data_dir):
     got = jobs.restatement_impact(spark, str(data_dir / "odd")).collect()
     a, b = differences(got, expected, digits=12)
     assert not a and not b, (a, b)
+
+
+def test_awkward_symbols_round_trip_through_bronze_folders(spark, scratch):
+    run = dt.date(2024, 2, 1)
+    symbols = ["^NSEI", "M&M", "A%41", "A B", "X+Y", "0700"]
+    rows = [(run, s, "2024-01-02", 1.0, 2.0, 0.5, 1.5, 10, 0.0, 0.0) for s in symbols]
+    landed = spark.createDataFrame(
+        rows,
+        "run_date date, symbol string, Date string, Open double, High double, Low double, Close double, "
+        "Volume bigint, Dividends double, Stock_Splits double",
+    )
+    root = str(Path(scratch) / "bronze")
+    bronze.write_snapshot(landed, root, run)
+    assert sorted(r["symbol"] for r in bronze.read_landed(spark, root, run).collect()) == sorted(symbols)
+    assert sorted(r["symbol"] for r in bronze.read_bronze_json(spark, root).collect()) == sorted(symbols)
