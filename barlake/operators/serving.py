@@ -143,7 +143,9 @@ def asof_prices(requests: DataFrame, silver: DataFrame, rows_per_task: int = ROW
     merged = bars.select(
         "Symbol", "Date", F.lit(0).alias("_probe"), F.struct("Date", "Close").alias("_bar")
     ).unionByName(
-        probes.select("Symbol", "Date", F.lit(1).alias("_probe"), F.lit(None).cast("struct<Date:date,Close:double>").alias("_bar"))
+        probes.select(
+            "Symbol", "Date", F.lit(1).alias("_probe"), F.lit(None).cast("struct<Date:date,Close:double>").alias("_bar")
+        )
     )
     w = Window.partitionBy("Symbol").orderBy("Date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
     carried = merged.select("Symbol", "Date", "_probe", F.last("_bar", ignorenulls=True).over(w).alias("_last"))

@@ -162,7 +162,9 @@ def snapshot_closes(snapshots: DataFrame) -> DataFrame:
     """One close per (symbol, run_date, Date): elements with a Date and a
     numeric, non-NaN close; a Date whose elements disagree is dropped.
     Columns: symbol, run_date, Date, close."""
-    g = _usable_closes(snapshots).groupBy("symbol", "run_date", "Date").agg(F.min("close").alias("_lo"), F.max("close").alias("_hi"))
+    g = _usable_closes(snapshots).groupBy("symbol", "run_date", "Date").agg(
+        F.min("close").alias("_lo"), F.max("close").alias("_hi")
+    )
     return g.where(F.col("_lo") == F.col("_hi")).select("symbol", "run_date", "Date", F.col("_lo").alias("close"))
 
 
@@ -183,8 +185,12 @@ def restatement_impact(snapshots: DataFrame) -> DataFrame:
     pairs = runs.select(
         "symbol", F.lag("run_date").over(rw).alias("old_run_date"), F.col("run_date").alias("new_run_date")
     ).where(F.col("old_run_date").isNotNull())
-    new = rets.select("symbol", F.col("run_date").alias("new_run_date"), "Date", F.col("close").alias("_nc"), F.col("ret").alias("_nr"))
-    old = rets.select("symbol", F.col("run_date").alias("old_run_date"), "Date", F.col("close").alias("_oc"), F.col("ret").alias("_or"))
+    new = rets.select(
+        "symbol", F.col("run_date").alias("new_run_date"), "Date", F.col("close").alias("_nc"), F.col("ret").alias("_nr")
+    )
+    old = rets.select(
+        "symbol", F.col("run_date").alias("old_run_date"), "Date", F.col("close").alias("_oc"), F.col("ret").alias("_or")
+    )
     both = pairs.join(new, ["symbol", "new_run_date"]).join(old, ["symbol", "old_run_date", "Date"])
     per_pair = both.groupBy("symbol", "old_run_date", "new_run_date").agg(
         F.count_if(F.col("_nc") != F.col("_oc")).alias("restated"),

@@ -87,7 +87,8 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def round_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor prices rounded half up to cents."""
     f = read_table(spark, tables_dir, "fetched_bars")
-    return cleaning.round_prices(f.select("ticker", "bar_time", "open", "high", "low", "close"), ("open", "high", "low", "close"))
+    prices = ("open", "high", "low", "close")
+    return cleaning.round_prices(f.select("ticker", "bar_time", *prices), prices)
 
 
 def union_symbols(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:

@@ -128,7 +128,10 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
     The counts are taken once, when the tables are written, so the result
     does not change if a later run replaces the tables."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, df in tables.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

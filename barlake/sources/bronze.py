@@ -144,7 +144,10 @@ def read_bronze_json(spark: SparkSession, path: str, layout: str = "lines", mode
 def read_landed(spark: SparkSession, root: str, run_date) -> DataFrame:
     """The rows landed for one run date, in ``LANDED_COLUMNS`` with Date as
     text, exactly as written."""
-    schema = "Date string, Open double, High double, Low double, Close double, Volume bigint, Dividends double, `Stock Splits` double"
+    schema = (
+        "Date string, Open double, High double, Low double, Close double, Volume bigint, "
+        "Dividends double, `Stock Splits` double"
+    )
     raw = spark.read.schema(schema).option("recursiveFileLookup", "true").json(run_dir(root, run_date))
     return raw.select(
         F.lit(_day(run_date)).alias("run_date"),
