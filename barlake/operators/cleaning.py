@@ -90,3 +90,17 @@ def quarantine_bad_elements(snapshots: DataFrame) -> DataFrame:
     parsed = raw.select(*keys, F.struct(*typed_fields("_raw", "payload")).alias("_e"))
     flagged = parsed.select(*keys, bad_fields("_e").alias("reasons"))
     return flagged.where(F.size("reasons") > 0)
+
+
+def corporate_actions(snapshots: DataFrame) -> DataFrame:
+    """Dividend and split events carried by landed elements, which silver
+    does not keep: elements with a valid Date and a non-zero, non-NaN
+    ``Dividends`` or ``Stock Splits``, each distinct event once per snapshot.
+    Columns: symbol, run_date, Date, Dividends, Stock_Splits."""
+    e = parse_snapshots(snapshots, keep=("symbol", "run_date"))
+
+    def nonzero(c: str):
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) != 0)
+
+    events = e.where(F.col("Date").isNotNull() & (nonzero("Dividends") | nonzero("Stock_Splits")))
+    return events.select("symbol", "run_date", "Date", "Dividends", "Stock_Splits").distinct()

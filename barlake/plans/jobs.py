@@ -98,6 +98,11 @@ def union_symbols(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> Da
     return e.select(F.col("symbol").alias("Symbol"), "pos", "Date", "Open", "High", "Low", "Close", "Volume")
 
 
+def corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dividend and split events carried by landed elements, once per snapshot."""
+    return cleaning.corporate_actions(_snapshots(spark, tables_dir))
+
+
 def quarantine_bad_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements with unusable fields, stored as a quarantine table beside
     silver (never in it) and read back."""

@@ -297,3 +297,22 @@ def test_awkward_symbols_round_trip_through_bronze_folders(spark, scratch):
     bronze.write_snapshot(landed, root, run)
     assert sorted(r["symbol"] for r in bronze.read_landed(spark, root, run).collect()) == sorted(symbols)
     assert sorted(r["symbol"] for r in bronze.read_bronze_json(spark, root).collect()) == sorted(symbols)
+
+
+def test_corporate_actions_match_plain_python(spark, data_dir):
+    from barlake.plans import jobs
+
+    table = read_table(spark, str(data_dir / "odd"), "bar_snapshots")
+
+    def nonzero(x):
+        return x is not None and x == x and x != 0
+
+    expected = {
+        (s, rd, v["Date"], v["Dividends"], v["Stock_Splits"])
+        for rd, s, _p, v in _brute(table)
+        if v["Date"] is not None and (nonzero(v["Dividends"]) or nonzero(v["Stock_Splits"]))
+    }
+    got = jobs.corporate_actions(spark, str(data_dir / "odd")).collect()
+    assert len(got) == len(expected) > 0
+    a, b = differences(got, list(expected), digits=15)
+    assert not a and not b, (a, b)
