@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import horizon_cutoff
 from barlake.operators.bars import unique_bars
-from barlake.operators.summary import RANGE_HORIZON, with_latest_date
+from barlake.operators.sessions import symbol_exchanges
+from barlake.operators.summary import RANGE_HORIZON, period_returns, with_latest_date
 
 VOLUME_WINDOWS = (20, 60)
 
@@ -43,3 +44,29 @@ def max_drawdown_52w(bars: DataFrame, keyed: bool = False) -> DataFrame:
     peak = F.max("Close").over(Window.partitionBy("Symbol").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0))
     fall = year.select("Symbol", (F.try_divide(F.col("Close"), peak) - F.lit(1.0)).alias("_fall"))
     return fall.groupBy("Symbol").agg(F.min("_fall").alias("Max_Drawdown_52W"))
+
+
+def relative_strength(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each symbol's 3- and 12-month return against the median return of the
+    symbols of its exchange over the same horizon (exact median, interpolated
+    between the middle two for an even count; symbols without the return are
+    left out of the median). Columns: Symbol, suffix, return_3m, median_3m,
+    relative_3m, return_1y, median_1y, relative_1y.
+
+    Each exchange's group holds one row per symbol, so the exact median's
+    buffer is bounded by the ticker list, not by the bars."""
+    r = period_returns(bars).select("Symbol", "return_3m", "return_1y").join(symbol_exchanges(universe), "Symbol")
+    medians = r.groupBy("suffix").agg(
+        F.percentile("return_3m", 0.5).alias("median_3m"), F.percentile("return_1y", 0.5).alias("median_1y")
+    )
+    j = r.join(medians, "suffix")
+    return j.select(
+        "Symbol",
+        "suffix",
+        "return_3m",
+        "median_3m",
+        (F.col("return_3m") - F.col("median_3m")).alias("relative_3m"),
+        "return_1y",
+        "median_1y",
+        (F.col("return_1y") - F.col("median_1y")).alias("relative_1y"),
+    )

@@ -428,6 +428,11 @@ def volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.volume_profile(silver_bars(spark, tables_dir))
 
 
+def relative_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's 3- and 12-month return against its exchange's median."""
+    return profile.relative_strength(silver_bars(spark, tables_dir), read_table(spark, tables_dir, "universe"))
+
+
 def max_drawdown_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's deepest fall from its running peak within the trailing year."""
     return profile.max_drawdown_52w(silver_bars(spark, tables_dir))
