@@ -160,3 +160,19 @@ def test_strict_selection_names_missing_symbols(spark):
     assert sel.elements.count() == 1
     with pytest.raises(pipeline.MissingSnapshotsError, match="LACKS"):
         pipeline.select_snapshot(snaps, universe, dt.date(2024, 1, 2), strict=True)
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from barlake.sources.tables import broadcast_if_small
+
+    df = spark.range(5)
+    small = broadcast_if_small(df, max_rows=10)._jdf.queryExecution().analyzed().toString()
+    large = broadcast_if_small(df, max_rows=3)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in small.lower()
+    assert "broadcast" not in large.lower()
+
+
+def test_same_location_ignores_scheme_and_trailing_slash():
+    assert bronze.same_location("/lake/silver", "file:/lake/silver/")
+    assert bronze.same_location("hdfs://nn/lake", "hdfs://nn/lake/")
+    assert not bronze.same_location("/lake/silver", "/lake/published")
