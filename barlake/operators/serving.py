@@ -28,6 +28,10 @@ from barlake.operators.summary import latest_date
 
 QUOTE_FIGURES = ("Price", "Open", "Previous_Close", "High", "Low", "High_52W", "Low_52W")
 
+# A chart request emits up to a symbol's whole history (about 7,000 daily bars
+# over 27 years), so one task takes at most this many requests of a symbol.
+CHART_REQUESTS_PER_TASK = 10_000
+
 
 def _date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
@@ -90,7 +94,7 @@ def request_periods(requests: DataFrame) -> DataFrame:
 
 
 def price_history_for_requests(
-    requests: DataFrame, silver: DataFrame, rows_per_task: int = ROWS_PER_TASK
+    requests: DataFrame, silver: DataFrame, rows_per_task: int = CHART_REQUESTS_PER_TASK
 ) -> DataFrame:
     """Chart series of every logged request: its symbol's rows from its
     period's start. Invalid periods and unknown symbols give no rows.
