@@ -91,3 +91,14 @@ def test_money_and_percent_text(spark):
     assert rows[3] == (None, None)
     assert rows[4] == (None, None)
     assert rows[5][0] == "₹0.30"
+
+
+def test_python_and_spark_horizons_agree_on_many_dates(spark):
+    first = dt.date(1999, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(0, 365 * 10, 3)]
+    days += [dt.date(y, m, 1) - dt.timedelta(days=1) for y in range(2000, 2031) for m in range(1, 13)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    cols = [calendar.horizon_cutoff("d", h).alias(h) for h in calendar.HORIZONS]
+    for row in df.select("d", *cols).collect():
+        for h in calendar.HORIZONS:
+            assert row[h] == calendar.python_period_start(h, row["d"]), (row["d"], h)
