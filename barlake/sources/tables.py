@@ -70,7 +70,9 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     with one row group) would be parsed by few tasks. A large input already
     has enough splits and is returned as it is, without a shuffle. Call it on
     a scan: counting the partitions of a plan with shuffles would run them."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:  # a remote session exposes neither
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)

@@ -25,7 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     folders are not shared between executors there.
     """
     root = spark.conf.get(_SETTING, None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except NotImplementedError:  # a remote session: the server owns the folder
+        if not root:
+            raise RuntimeError(f"set {_SETTING} to a folder shared by all executors") from None
+        return root.rstrip("/")
     if not root:
         current = sc.getCheckpointDir()
         if current:
