@@ -32,18 +32,17 @@ def _seeds(texts: DataFrame) -> DataFrame:
     """The columns of ``texts`` but its ``words``, with a row for each ``seed``:
     which of the ``MASKS`` it takes, and the place ``at`` where it begins."""
 
-    def seeds(number: int, mask: str) -> Column:
-        def seed(i: Column) -> Column:
-            taken = [F.get("words", i + k) for k, c in enumerate(mask) if c == "1"]
-            return F.when(i + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *taken))
-
-        return F.transform(F.sequence(F.lit(0), F.size("words") - 1), seed)
-
-    every = F.when(F.size("words") > 0, F.concat(*[seeds(i, m) for i, m in enumerate(MASKS)]))
     kept = [c for c in texts.columns if c != "words"]
-    # An outer generator is given no filter that would make all seeds twice.
-    rows = texts.select(*kept, F.size("words").alias("n"), F.posexplode_outer(every).alias("i", "seed"))
-    return rows.select(*kept, "seed", F.expr("i DIV n").cast("int").alias("mask"), F.expr("i % n").alias("at"))
+    span = max(map(len, MASKS))
+    # Each word with those after it, as columns w0, w1 ... of a row of its own.
+    ahead = F.arrays_zip(*[F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(span)])
+    # An outer generator is given no filter that would hash all words twice.
+    rows = texts.select(*kept, F.posexplode_outer(ahead).alias("at", "w"))
+    seeds = [
+        F.when(F.col(f"w.w{len(mask) - 1}").isNotNull(), F.xxhash64(F.lit(i), *[f"w.w{k}" for k, c in enumerate(mask) if c == "1"]))
+        for i, mask in enumerate(MASKS)
+    ]
+    return rows.select(*kept, "at", F.posexplode_outer(F.array(*seeds)).alias("mask", "seed"))
 
 
 def benchmark_overlaps(
