@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.sources.workspace import reliable_checkpoint
 
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id on a link ``(a, b)``; the component is
@@ -28,9 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
         before = mark
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # Few links need few tasks, and leave few files behind.
+        tasks = 1 + mark[0] // LINKS_PER_TASK
+        links = links.coalesce(tasks)
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        links = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks)
         smallest = links.groupBy("a").agg(F.min("b").alias("m"))
         inner = links.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = reliable_checkpoint(inner.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
+        links = inner.unionByName(smallest.select("a", F.col("m").alias("b"))).coalesce(tasks)
+        links = reliable_checkpoint(links.distinct().coalesce(tasks))
