@@ -19,8 +19,8 @@ from barlake.sources.tables import broadcast_if_small
 #: Which words a seed takes.
 MASKS = ("11111", "1101011", "1011101")
 LEAST_WORDS = 10
-# Four equal words make up for one other: at least 80 per cent are equal.
-PENALTY = 4
+# Two equal words make up for one other.
+PENALTY = 2
 
 
 def _words(text: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.bytetext import text_slices
+from barlake.sources.tables import broadcast_if_small
 
 UNITS = 8
 WINDOW = 96
@@ -145,7 +146,7 @@ def training_sample(docs: DataFrame, learn: Column, id_col: str, text_col: str,
     # One row per language and hash slot: a fixed number, whatever the size.
     slot = F.pmod(F.xxhash64(id_col), F.lit(TRAINING_DOCUMENTS)).alias("slot")
     chosen = known.groupBy(lang_col, slot).agg(F.min(id_col).alias(id_col)).select(lang_col, id_col)
-    rows = docs.select(id_col, lang_col, text_col).join(chosen, [lang_col, id_col]).orderBy(id_col, text_col).collect()
+    rows = docs.select(id_col, lang_col, text_col).join(broadcast_if_small(chosen), [lang_col, id_col]).orderBy(id_col, text_col).collect()
     return [r[text_col] for r in rows], [r[lang_col] for r in rows]
 
 
