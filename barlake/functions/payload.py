@@ -61,7 +61,8 @@ def _quoted_value(payload: Column, key: str) -> Column:
     return payload.rlike('"' + key + r'"\s*:\s*"')
 
 
-def _number(parsed: Column, payload: Column | None, key: str) -> Column:
+def json_number(parsed: Column, payload: Column | None, key: str) -> Column:
+    """A number as parsed from ``payload``'s field ``key``, by the rules above."""
     # The JSON reader maps the strings "NaN" and "Infinity" to numbers; only the
     # bare tokens are numbers here, so a non-finite value read from a quoted
     # string becomes NULL. The text check runs only for non-finite values.
@@ -101,10 +102,10 @@ def typed_element(raw: Column) -> Column:
 
 def _typed_fields(raw: Column, payload: Column | None) -> list[Column]:
     fields = [strict_date(raw["Date"]).alias("Date")]
-    fields += [_number(raw[k], payload, k).alias(k) for k in PRICE_FIELDS]
+    fields += [json_number(raw[k], payload, k).alias(k) for k in PRICE_FIELDS]
     fields.append(raw["Volume"].alias("Volume"))
-    fields.append(_number(raw["Dividends"], payload, "Dividends").alias("Dividends"))
-    fields.append(_number(raw[SPLITS_KEY], payload, SPLITS_KEY).alias("Stock_Splits"))
+    fields.append(json_number(raw["Dividends"], payload, "Dividends").alias("Dividends"))
+    fields.append(json_number(raw[SPLITS_KEY], payload, SPLITS_KEY).alias("Stock_Splits"))
     return fields
 
 

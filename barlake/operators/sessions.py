@@ -9,12 +9,11 @@ exchanges is left out, since its bars cannot be told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.symbols import ticker_suffix, ticker_symbol
-from barlake.operators.bars import unique_bars
-from barlake.operators.skew import ROWS_PER_TASK, salted_join
+from barlake.operators.bars import by_symbol_date, unique_bars
 
 
 def symbol_exchanges(universe: DataFrame) -> DataFrame:
@@ -27,18 +26,17 @@ def symbol_exchanges(universe: DataFrame) -> DataFrame:
     return pairs.join(single, "Symbol", "left_semi")
 
 
-def missing_sessions(silver: DataFrame, universe: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def missing_sessions(silver: DataFrame, universe: DataFrame) -> DataFrame:
     """Per symbol, the sessions of its exchange strictly between its first and
     last bar on which it has no bar. Columns: Symbol, suffix, Date.
 
-    Sessions (one row per exchange and day) meet each symbol's date range in a
-    join on the exchange, salted for exchanges with many symbols; the
-    candidates, about one per bar, are then checked against the bars."""
+    Each exchange's sessions are numbered by date. A symbol misses the numbers
+    between those of two consecutive bars, so only gaps are expanded."""
     bars = unique_bars(silver).select("Symbol", "Date").join(symbol_exchanges(universe), "Symbol")
-    sessions = bars.select("suffix", F.col("Date").alias("_session")).distinct()
-    spans = bars.groupBy("Symbol", "suffix").agg(F.min("Date").alias("_first"), F.max("Date").alias("_last"))
-    inside = (F.col("_session") > F.col("_first")) & (F.col("_session") < F.col("_last"))
-    candidates = salted_join(spans, sessions, ["suffix"], ["Symbol"], inside, rows_per_task=rows_per_task)
-    return candidates.select("Symbol", "suffix", F.col("_session").alias("Date")).join(
-        bars.select("Symbol", "Date"), ["Symbol", "Date"], "left_anti"
-    ).select("Symbol", "suffix", "Date")
+    by_date = Window.partitionBy("suffix").orderBy("Date")
+    sessions = bars.select("suffix", "Date").distinct().withColumn("_number", F.row_number().over(by_date))
+    last = F.lag("_number").over(by_symbol_date())
+    gaps = bars.join(sessions, ["suffix", "Date"]).select("Symbol", "suffix", "_number", last.alias("_last"))
+    gaps = gaps.where(F.col("_number") > F.col("_last") + 1)
+    missed = gaps.select("Symbol", "suffix", F.explode(F.sequence(F.col("_last") + 1, F.col("_number") - 1)).alias("_number"))
+    return missed.join(sessions, ["suffix", "_number"]).select("Symbol", "suffix", "Date")

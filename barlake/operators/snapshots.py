@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.payload import strict_date
+from barlake.functions.payload import json_number, strict_date
 from barlake.functions.symbols import ticker_symbol
 
 
@@ -94,10 +94,12 @@ def symbols_without_silver(universe: DataFrame, silver: DataFrame, day) -> DataF
 def _usable_closes(snapshots: DataFrame) -> DataFrame:
     # Elements with a Date and a numeric, non-NaN close. The parse runs in a
     # one-row generator so later filters never re-parse the text.
-    one = F.struct(F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"}).alias("_j"))
+    parsed = F.from_json("payload", "Date string, Close double", {"allowNonNumericNumbers": "true"})
+    one = F.struct(parsed.alias("_j"), F.col("payload").alias("_text"))
     raw = snapshots.select("symbol", "run_date", F.inline(F.array(one)))
-    parsed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), F.col("_j.Close").alias("close"))
-    return parsed.where(F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close"))
+    close = json_number(F.col("_j.Close"), F.col("_text"), "Close")
+    typed = raw.select("symbol", "run_date", strict_date(F.col("_j.Date")).alias("Date"), close.alias("close"))
+    return typed.where(F.col("Date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close"))
 
 
 def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
@@ -111,51 +113,37 @@ def snapshot_restatements(snapshots: DataFrame) -> DataFrame:
     Columns: symbol, Date, old_run_date, new_run_date, kind, old_close,
     new_close.
     """
-    usable = _usable_closes(snapshots)
-    bars = usable.groupBy("symbol", "run_date", "Date").agg(
+    bars = _usable_closes(snapshots).groupBy("symbol", "run_date", "Date").agg(
         F.min("close").alias("_lo"), F.max("close").alias("_hi")
     )
-    bars = bars.select(
-        "symbol", "run_date", "Date", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("close"),
-        (F.col("_lo") == F.col("_hi")).alias("_agrees"),
-    )
     # Every snapshot takes part in the pairing, even one with no usable bar;
     # its run dates come from the key columns, without parsing again.
     last = bars.groupBy("symbol", "run_date").agg(F.max("Date").alias("_last"))
     runs = snapshots.select("symbol", "run_date").distinct().join(last, ["symbol", "run_date"], "left")
-    w = Window.partitionBy("symbol").orderBy("run_date")
+    by_run = Window.partitionBy("symbol").orderBy("run_date")
     pairs = runs.select(
-        "symbol",
-        F.col("run_date").alias("new_run_date"),
-        F.lag("run_date").over(w).alias("old_run_date"),
-        F.lag("_last").over(w).alias("_old_last"),
-    ).where(F.col("old_run_date").isNotNull())
-    new = bars.join(pairs, (bars["symbol"] == pairs["symbol"]) & (bars["run_date"] == pairs["new_run_date"])).select(
-        bars["symbol"], "Date", "old_run_date", "new_run_date", "_old_last",
-        F.col("close").alias("new_close"), F.col("_agrees").alias("_new_agrees"),
-    )
-    old = bars.select(
-        F.col("symbol").alias("_os"), F.col("run_date").alias("_or"), F.col("Date").alias("_od"),
-        F.col("close").alias("old_close"), F.col("_agrees").alias("_old_agrees"),
+        "symbol", "run_date", F.lag("run_date").over(by_run).alias("old_run_date"), F.lag("_last").over(by_run).alias("_old_last")
     )
-    m = new.join(
-        old,
-        (new["symbol"] == old["_os"]) & (new["old_run_date"] == old["_or"]) & (new["Date"] == old["_od"]),
-        "left",
+    # The Date's bar in the snapshot before that has one; it is the old bar if
+    # that snapshot is the one just before.
+    before = Window.partitionBy("symbol", "Date").orderBy("run_date")
+    close = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+    seen = bars.select(
+        "symbol", "run_date", "Date", close.alias("new_close"), F.lag("run_date").over(before).alias("_seen"),
+        F.lag(close).over(before).alias("old_close"),
     )
-    in_old = F.col("_od").isNotNull()
-    restated = in_old & F.col("_new_agrees") & F.col("_old_agrees") & (F.col("old_close") != F.col("new_close"))
-    added = ~in_old & F.col("_new_agrees") & (F.col("Date") <= F.col("_old_last"))
+    in_old = F.coalesce(F.col("_seen") == F.col("old_run_date"), F.lit(False))
+    restated = in_old & (F.col("old_close") != F.col("new_close"))
+    added = ~in_old & F.col("new_close").isNotNull() & (F.col("Date") <= F.col("_old_last"))
     kind = F.when(restated, F.lit("restated")).when(added, F.lit("added"))
-    return m.select(
-        "symbol",
-        "Date",
-        "old_run_date",
-        "new_run_date",
-        kind.alias("kind"),
-        F.when(restated, F.col("old_close")).alias("old_close"),
-        "new_close",
-    ).where(F.col("kind").isNotNull())
+    return (
+        seen.join(pairs, ["symbol", "run_date"])
+        .select(
+            "symbol", "Date", "old_run_date", F.col("run_date").alias("new_run_date"), kind.alias("kind"),
+            F.when(restated, F.col("old_close")).alias("old_close"), "new_close",
+        )
+        .where(F.col("kind").isNotNull())
+    )
 
 
 def snapshot_closes(snapshots: DataFrame) -> DataFrame:

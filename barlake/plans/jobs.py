@@ -8,7 +8,9 @@ and returns a DataFrame. Parameters have defaults for the sample lake's
 latest run; pass them to run another day.
 
 Jobs that write put their tables in a fresh folder under the session's
-``spark.checkpoint.dir`` and return what they wrote, read back.
+``spark.checkpoint.dir`` and return what they wrote, read back. Those that land
+or refresh a run date take a ``lake_root`` to keep instead; serving jobs given
+the same ``lake_root`` read its stored summary.
 """
 
 from __future__ import annotations
@@ -45,7 +47,10 @@ def _snapshot_keys(spark, tables_dir):
     return read_table(spark, tables_dir, "bar_snapshots")
 
 
-def _summary(spark, tables_dir):
+def _summary(spark, tables_dir, lake_root=None):
+    # A lake that was refreshed has the summary stored.
+    if lake_root:
+        return spark.read.parquet(f"{lake_root}/gold/ohlcv_summary")
     return summary.ohlcv_summary(silver_bars(spark, tables_dir))
 
 
@@ -375,9 +380,9 @@ def price_history_for_requests(spark: SparkSession, tables_dir: str) -> DataFram
     return serving.price_history_for_requests(read_table(spark, tables_dir, "chart_requests"), silver_bars(spark, tables_dir))
 
 
-def summary_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def summary_for_requests(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each logged request with its symbol's summary figures."""
-    return serving.summary_for_requests(read_table(spark, tables_dir, "chart_requests"), _summary(spark, tables_dir))
+    return serving.summary_for_requests(read_table(spark, tables_dir, "chart_requests"), _summary(spark, tables_dir, lake_root))
 
 
 def asof_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,19 +390,19 @@ def asof_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.asof_prices(read_table(spark, tables_dir, "chart_requests"), silver_bars(spark, tables_dir))
 
 
-def quote_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_card(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each symbol's quote card figures."""
-    return serving.quote_card(_summary(spark, tables_dir))
+    return serving.quote_card(_summary(spark, tables_dir, lake_root))
 
 
-def format_quote(spark: SparkSession, tables_dir: str) -> DataFrame:
+def format_quote(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each symbol's quote card as display text."""
-    return serving.format_quote(serving.quote_card(_summary(spark, tables_dir)))
+    return serving.format_quote(serving.quote_card(_summary(spark, tables_dir, lake_root)))
 
 
-def implied_previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+def implied_previous_close(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
     """Each symbol's previous close recovered from its summary row."""
-    return serving.implied_previous_close(_summary(spark, tables_dir))
+    return serving.implied_previous_close(_summary(spark, tables_dir, lake_root))
 
 
 def stale_symbols(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -441,29 +446,42 @@ def max_drawdown_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lake writes.
 
 
-def land_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+def land_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
     """Land the run date's fetched history as bronze JSON and return the
-    landed rows read back."""
-    rows, _ = bronze.landing_rows(
+    landed rows read back. Symbols that several tickers share are not landed;
+    they are stored as the table ``collisions`` of the run."""
+    rows, collisions = bronze.landing_rows(
         read_table(spark, tables_dir, "fetched_bars"), read_table(spark, tables_dir, "exchanges"), run_date
     )
-    root = fresh_dir(spark, "bronze")
-    bronze.write_snapshot(rows, root, run_date)
-    return bronze.read_landed(spark, root, run_date)
+    root = lake_root or fresh_dir(spark, "lake")
+    bronze.write_snapshot(rows, f"{root}/bronze", run_date)
+    pipeline.store_report(collisions, root, run_date, "collisions")
+    return bronze.read_landed(spark, f"{root}/bronze", run_date)
 
 
-def select_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """One run date's parsed elements of the symbols listed that day."""
-    sel = pipeline.select_snapshot(_snapshots(spark, tables_dir), read_table(spark, tables_dir, "universe"), run_date)
+def select_snapshot(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """One run date's parsed elements of the symbols listed that day. Listed
+    symbols without a snapshot are stored as the table ``missing_symbols`` of
+    the run; with ``strict`` they stop it."""
+    universe = read_table(spark, tables_dir, "universe")
+    sel = pipeline.select_snapshot(_snapshots(spark, tables_dir), universe, run_date, strict)
+    pipeline.store_report(sel.missing, lake_root or fresh_dir(spark, "lake"), run_date, "missing_symbols")
     return sel.elements
 
 
-def bronze_to_silver(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Silver rebuilt from the run date's snapshot of the listed symbols and
-    read back."""
-    path = fresh_dir(spark, "silver") + "/ohlcv"
-    args = (_snapshots(spark, tables_dir), read_table(spark, tables_dir, "universe"), run_date, path)
-    return pipeline.bronze_to_silver(spark, *args).silver
+    read back. Listed symbols without a snapshot are stored as the table
+    ``missing_symbols`` of the run; with ``strict`` they stop it."""
+    root = lake_root or fresh_dir(spark, "lake")
+    args = (_snapshots(spark, tables_dir), read_table(spark, tables_dir, "universe"), run_date, f"{root}/silver")
+    built = pipeline.bronze_to_silver(spark, *args, strict=strict)
+    pipeline.store_report(built.missing, root, run_date, "missing_symbols")
+    return built.silver
 
 
 def write_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,9 +538,9 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.gold_build(spark, silver_bars(spark, tables_dir), fresh_dir(spark, "gold"))
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
-    """The run date end to end into a fresh lake; row counts."""
-    root = fresh_dir(spark, "lake")
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    """The run date end to end into a lake; row counts."""
+    root = lake_root or fresh_dir(spark, "lake")
     args = (
         read_table(spark, tables_dir, "fetched_bars"),
         read_table(spark, tables_dir, "exchanges"),

@@ -44,6 +44,11 @@ class MissingSnapshotsError(RuntimeError):
     """Listed symbols have no snapshot for the run date."""
 
 
+def store_report(rows: DataFrame, lake_root: str, run_date, name: str) -> DataFrame:
+    """Store what a run has to report as the table ``name`` of its run date."""
+    return lake.materialize(rows, f"{lake_root}/reports/{_day(run_date)}/{name}")
+
+
 @dataclass
 class SnapshotSelection:
     elements: DataFrame  # symbol, pos and the eight parsed fields
@@ -86,41 +91,33 @@ def bronze_to_silver(
     return SilverBuild(lake.read_silver(spark, silver_path), sel.missing)
 
 
-def keyed_by_symbol(silver: DataFrame, path: str, buckets: int | None = None) -> tuple[DataFrame, str]:
-    """Keyed bars stored at ``path`` as a table bucketed by Symbol, one file
-    per bucket, and the table's name.
+def keyed_by_symbol(silver: DataFrame, buckets: int | None = None) -> str:
+    """Name of a new managed table of keyed bars, bucketed by Symbol, one file
+    per bucket; dropping it removes its files.
 
     A bucketed scan reports its hash partitioning, so every gold model's
     per-symbol window and aggregation reads it without another shuffle.
     ``buckets`` defaults to the session's shuffle partition count."""
-    spark = silver.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name = f"barlake_keyed_{uuid.uuid4().hex}"
-    (
-        unique_bars(silver)
-        .repartition(n, "Symbol")
-        .write.bucketBy(n, "Symbol")
-        .sortBy("Symbol", "Date")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name), name
+    unique_bars(silver).repartition(n, "Symbol").write.bucketBy(n, "Symbol").sortBy("Symbol", "Date").saveAsTable(name)
+    return name
 
 
 def gold_build(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
     """Rebuild the three gold tables under ``gold_root`` (daily_returns,
     moving_average, then ohlcv_summary) and return ``table_name, rows``."""
-    keyed, keyed_table = keyed_by_symbol(silver, f"{gold_root}/_keyed/{uuid.uuid4().hex}")
-    models = {
-        "daily_returns": daily_returns(keyed, keyed=True),
-        "moving_average": moving_averages(keyed, keyed=True),
-        "ohlcv_summary": ohlcv_summary(keyed, keyed=True),
-    }
-    stored = {name: lake.materialize(df, f"{gold_root}/{name}") for name, df in models.items()}
-    counts = table_counts(stored)
-    # The keyed table is external: dropping it removes the catalog entry only.
-    spark.sql(f"DROP TABLE IF EXISTS {keyed_table}")
-    return counts
+    keyed_table = keyed_by_symbol(silver)
+    try:
+        keyed = spark.table(keyed_table)
+        models = {
+            "daily_returns": daily_returns(keyed, keyed=True),
+            "moving_average": moving_averages(keyed, keyed=True),
+            "ohlcv_summary": ohlcv_summary(keyed, keyed=True),
+        }
+        return table_counts({name: lake.materialize(df, f"{gold_root}/{name}") for name, df in models.items()})
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {keyed_table}")
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -177,6 +174,7 @@ def daily_refresh(
     bronze_root, silver_path = f"{lake_root}/bronze", f"{lake_root}/silver"
     rows, collisions = bronze.landing_rows(fetched, exchanges, run_date)
     bronze.write_snapshot(rows, bronze_root, run_date)
+    collisions = store_report(collisions, lake_root, run_date, "collisions")
 
     day = reliable_checkpoint(bronze_at(spark, snapshots, bronze_root, run_date))
     listed = listed_symbols(universe, run_date)
@@ -197,18 +195,16 @@ def merge_snapshot_into_silver(spark: SparkSession, snapshots: DataFrame, run_da
     symbol landed that day is replaced by its cleaned snapshot; all other
     symbols' partitions are not rewritten. Returns the landed symbols.
 
-    Only the landed symbols' partitions are written. If a landed symbol has
-    no surviving row, its partition cannot be replaced by a partition write,
-    so the table is rewritten whole from a checkpoint instead."""
+    Only the landed symbols' partitions are written. Those of landed symbols
+    without a surviving row are left empty."""
     day = snapshots.where(F.col("run_date") == F.lit(_day(run_date)))
     landed = reliable_checkpoint(day.select(F.col("symbol").alias("Symbol")).distinct())
     fresh = reliable_checkpoint(clean_bars(parse_snapshots(day, keep=("symbol",))))
+    lake.replace_symbols(fresh, silver_path)
     emptied = landed.join(fresh.select("Symbol").distinct(), "Symbol", "left_anti")
-    if emptied.limit(1).count() == 0:
-        lake.replace_symbols(fresh, silver_path)
-    else:
-        old = lake.read_silver(spark, silver_path).join(landed, "Symbol", "left_anti")
-        lake.write_silver(reliable_checkpoint(old.unionByName(fresh)), silver_path)
+    stored = lake.read_silver(spark, silver_path).join(emptied, "Symbol", "left_semi")
+    # Rare: a whole snapshot of a symbol was unusable.
+    lake.clear_symbols(spark, [r.Symbol for r in stored.select("Symbol").distinct().collect()], silver_path)
     return landed
 
 

@@ -75,6 +75,23 @@ def replace_symbols(bars: DataFrame, path: str) -> str:
     return path
 
 
+def clear_symbols(spark: SparkSession, symbols: list[str], path: str) -> None:
+    """Leave the given symbols' partitions without rows; all other symbols'
+    files stay as they are. The partitions must exist."""
+    empty = spark.createDataFrame([], SILVER_SCHEMA).drop("Symbol")
+    for symbol in symbols:
+        empty.write.mode("overwrite").parquet(f"{path}/Symbol={partition_text(symbol)}")
+
+
+# What partition folder names escape, beside control characters.
+_ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
+
+def partition_text(value: str) -> str:
+    """``value`` as it stands in the name of a partition folder."""
+    return "".join(f"%{ord(c):02X}" if c in _ESCAPED or c < " " else c for c in value)
+
+
 def register_silver_table(spark: SparkSession, path: str, name: str = "silver_ohlcv") -> DataFrame:
     """Register the silver files at ``path`` as table ``name`` in place (no
     copy), partitioned by Symbol, and discover every partition folder."""
@@ -109,9 +126,12 @@ def _bucket(symbol_col, buckets: int):
 def write_summary_buckets(summary: DataFrame, path: str, buckets: int = SUMMARY_BUCKETS) -> str:
     """Store a per-symbol table in ``buckets`` hash partitions of Symbol,
     replacing only the buckets that ``summary`` holds rows for."""
+    return _replace_buckets(summary.withColumn("_bucket", _bucket(F.col("Symbol"), buckets)), path)
+
+
+def _replace_buckets(rows: DataFrame, path: str) -> str:
     (
-        summary.withColumn("_bucket", _bucket(F.col("Symbol"), buckets))
-        .repartition("_bucket")
+        rows.repartition("_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
@@ -121,7 +141,7 @@ def write_summary_buckets(summary: DataFrame, path: str, buckets: int = SUMMARY_
 
 
 def read_summary_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+    return spark.read.parquet(path).where(F.col("Symbol").isNotNull()).drop("_bucket")
 
 
 def refresh_summary_buckets(
@@ -132,14 +152,18 @@ def refresh_summary_buckets(
 
     Only buckets holding a changed symbol are read and rewritten. The
     combined rows are checkpointed first, because a table cannot be
-    overwritten while the same job still reads it.
+    overwritten while the same job still reads it. Every touched bucket gets a
+    row without a symbol, which readers skip, so that a bucket whose last symbol
+    is gone is replaced as well.
     """
     stored = spark.read.parquet(path)
     touched = changed.select(_bucket(F.col("Symbol"), buckets).alias("_bucket")).distinct()
     kept = (
-        stored.join(touched, "_bucket", "left_semi")
+        stored.where(F.col("Symbol").isNotNull())
+        .join(touched, "_bucket", "left_semi")
         .join(changed.select("Symbol"), "Symbol", "left_anti")
         .drop("_bucket")
     )
-    combined = reliable_checkpoint(kept.unionByName(new_rows.select(*kept.columns)))
-    return write_summary_buckets(combined, path, buckets)
+    combined = kept.unionByName(new_rows.select(*kept.columns)).withColumn("_bucket", _bucket(F.col("Symbol"), buckets))
+    combined = reliable_checkpoint(combined.unionByName(touched, allowMissingColumns=True))
+    return _replace_buckets(combined, path)

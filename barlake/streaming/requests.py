@@ -1,16 +1,13 @@
 """Streaming request counts per symbol and hour.
 
-The dashboard log streams in arrival (``received_at``) order. A request logged
-twice is an identical row, so it carries the same ``received_at``; a
-de-duplication on ``request_id`` bounded by a watermark on ``received_at``
-drops the copy while keeping state small. Requests are counted by the hour
-they were made (``requested_at``), however late they arrive: no watermark is
-set on the request time.
-
-Each micro-batch stores per (Symbol, hour, session_id) request counts in its
-own ``batch_id`` partition, replaced whole on replay, so a restart from the
-checkpoint never counts twice. ``request_counts`` folds the stored partials
-into the final table: requests are summed, sessions counted distinct.
+The dashboard log streams in as it arrives. Requests are counted by the hour
+they were made (``requested_at``), however late their log file comes: no
+watermark drops anything. A request logged twice may arrive in two batches, so
+the store keeps each request once per micro-batch, and reading the store counts
+it once.
+
+Each micro-batch writes its own ``batch_id`` partition, replaced whole on
+replay, so a restart from the checkpoint never counts twice.
 """
 
 from __future__ import annotations
@@ -26,22 +23,22 @@ from barlake.functions.symbols import typed_symbol
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp, received_at timestamp, session_id bigint, symbol string, period string"
 )
-# Copies of a log row arrive within this delay of each other.
-DUPLICATE_DELAY = "1 hour"
+STORED_SCHEMA = "request_id bigint, Symbol string, hour timestamp, session_id bigint, batch_id bigint"
 
 
-def partial_counts(requests: DataFrame) -> DataFrame:
-    """Requests per (Symbol, hour, session_id) of de-duplicated requests."""
-    r = requests.select(
-        typed_symbol("symbol").alias("Symbol"), utc_hour("requested_at").alias("hour"), "session_id"
-    ).where(F.col("Symbol").isNotNull())
-    return r.groupBy("Symbol", "hour", "session_id").agg(F.count(F.lit(1)).alias("requests"))
+def counted_requests(requests: DataFrame) -> DataFrame:
+    """Each request that names a symbol, once: request_id, Symbol, hour and
+    session_id."""
+    return (
+        requests.select("request_id", typed_symbol("symbol").alias("Symbol"), utc_hour("requested_at").alias("hour"), "session_id")
+        .where(F.col("Symbol").isNotNull())
+        .distinct()
+    )
 
 
-def _store_batch(batch: DataFrame, batch_id: int, store_path: str) -> None:
+def _store_batch(requests: DataFrame, batch_id: int, store_path: str) -> None:
     (
-        partial_counts(batch)
-        .withColumn("batch_id", F.lit(batch_id))
+        requests.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -54,8 +51,7 @@ def start_request_counts(
 ) -> StreamingQuery:
     """Start counting the request log files under ``log_path``."""
     log = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
-    unique = log.withWatermark("received_at", DUPLICATE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
-    writer = unique.writeStream.foreachBatch(lambda df, bid: _store_batch(df, bid, store_path)).option(
+    writer = log.writeStream.foreachBatch(lambda df, bid: _store_batch(counted_requests(df), bid, store_path)).option(
         "checkpointLocation", checkpoint_path
     )
     if available_now:
@@ -63,14 +59,24 @@ def start_request_counts(
     return writer.start()
 
 
+def _stored(spark: SparkSession, store_path: str) -> DataFrame:
+    try:
+        rows = spark.read.schema(STORED_SCHEMA).parquet(store_path)
+    except AnalysisException:  # nothing counted yet
+        rows = spark.createDataFrame([], STORED_SCHEMA)
+    return rows.select("request_id", "Symbol", "hour", "session_id").distinct()
+
+
+def compact_requests(spark: SparkSession, store_path: str, new_store_path: str) -> None:
+    """Copy the store, which has a partition per batch, into one partition of a
+    new store. Stop the stream first and start it again on the new store, with
+    the same checkpoint."""
+    _store_batch(_stored(spark, store_path), -1, new_store_path)
+
+
 def request_counts(spark: SparkSession, store_path: str) -> DataFrame:
     """Final counts: Symbol, hour, requests (distinct requests) and sessions
     (distinct sessions)."""
-    schema = "Symbol string, hour timestamp, session_id bigint, requests bigint, batch_id bigint"
-    try:
-        partials = spark.read.schema(schema).parquet(store_path)
-    except AnalysisException:  # nothing counted yet
-        partials = spark.createDataFrame([], schema)
-    return partials.groupBy("Symbol", "hour").agg(
-        F.sum("requests").alias("requests"), F.count_distinct("session_id").alias("sessions")
+    return _stored(spark, store_path).groupBy("Symbol", "hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("session_id").alias("sessions")
     )

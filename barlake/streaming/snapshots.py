@@ -1,20 +1,16 @@
 """Streaming pickup of landed snapshots into silver.
 
 Snapshot files (``run_date, symbol, pos, payload``) are picked up as they land.
-Each micro-batch replaces the silver rows of every symbol it brings a newer
-(or the same) snapshot of: the symbol's elements of its greatest run date in
-the batch are cleaned and written over that symbol's partition. Bar dates are
-never used to drop late data, because a snapshot restates old history.
-
-Silver files carry each row's ``run_date``, and a small state table beside
-them records, per batch, the newest run date taken for each symbol it
-touched. ``read_silver`` keeps only rows of each symbol's newest recorded run
-date, so a snapshot whose every element is dropped still retires the
-symbol's older rows. Progress is kept in a checkpoint folder, and each
-batch's writes replace whole partitions (its own state partition included),
-so a batch replayed after a failure writes the same files again: no loss, no
-repeats. ``trigger(availableNow=True)`` processes whatever has landed, then
-stops.
+A snapshot may come in several files and several micro-batches. Each batch
+cleans its elements and stores them, with their run date, in its own
+``batch_id`` partition; a table beside them records which snapshots the batch
+brought. ``read_silver`` keeps the rows of each symbol's newest recorded
+snapshot, so a newer one replaces all rows of a symbol, even if none of its own
+elements survives cleaning. Bar dates never decide what is late.
+
+Rows are stored before the record that makes readers turn to them, and a batch
+replayed after a failure replaces its partitions: no loss, no repeats.
+``trigger(availableNow=True)`` processes whatever has landed, then stops.
 """
 
 from __future__ import annotations
@@ -26,69 +22,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.cleaning import SILVER_ORDER, clean_bars, parse_snapshots
 from barlake.sources.tables import SNAPSHOT_SCHEMA
-from barlake.sources.workspace import reliable_checkpoint
 
-STORED_SCHEMA = "Date date, Open double, High double, Low double, Close double, Volume bigint, run_date date, Symbol string"
+STORED_SCHEMA = (
+    "Date date, Open double, High double, Low double, Close double, Volume bigint, run_date date, Symbol string, batch_id bigint"
+)
+RECORD_SCHEMA = "Symbol string, run_date date, batch_id bigint"
 
 
-STATE_SCHEMA = "Symbol string, run_date date, batch_id bigint"
+def _record_path(silver_path: str) -> str:
+    return silver_path.rstrip("/") + "_snapshots"
 
 
-def _state_path(silver_path: str) -> str:
-    return silver_path.rstrip("/") + "_state"
-
-
-def _current_state(spark: SparkSession, silver_path: str) -> DataFrame | None:
-    # Newest run date taken per symbol, over all batches: one row per symbol.
-    try:
-        state = spark.read.schema(STATE_SCHEMA).parquet(_state_path(silver_path))
-    except AnalysisException:  # no batch has written yet
-        return None
-    return state.groupBy("Symbol").agg(F.max("run_date").alias("_stored"))
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, silver_path: str, batch_id: int = 0) -> None:
-    """Merge one batch of snapshot rows into the silver table at
-    ``silver_path``."""
-    # Each symbol's newest run date in the batch: an aggregation, so a symbol
-    # with an outsized snapshot is combined map-side, not sent to one task.
-    heads = batch.groupBy(F.col("symbol").alias("Symbol")).agg(F.max("run_date").alias("_incoming"))
-    stored = _current_state(spark, silver_path)
-    if stored is not None:
-        heads = heads.join(stored, "Symbol", "left").where(
-            F.col("_stored").isNull() | (F.col("_incoming") >= F.col("_stored"))
-        ).drop("_stored")
-    # Cut lineage: the state read above is rewritten at the end of the batch.
-    heads = reliable_checkpoint(heads)
-    wanted = heads.select(F.col("Symbol").alias("symbol"), F.col("_incoming").alias("run_date"))
-    chosen = batch.join(wanted, ["symbol", "run_date"], "left_semi")
-    parsed = parse_snapshots(chosen, keep=("symbol", "run_date"))
-    rows = clean_bars(parsed, carry=("run_date",))
+def _store(rows: DataFrame, batch_id: int, path: str) -> None:
     (
-        rows.select("Date", "Open", "High", "Low", "Close", "Volume", "run_date", "Symbol")
-        .hint("rebalance", "Symbol")
-        .sortWithinPartitions("Symbol", "Date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Symbol")
-        .parquet(silver_path)
-    )
-    (
-        heads.select("Symbol", F.col("_incoming").alias("run_date"), F.lit(batch_id).cast("long").alias("batch_id"))
-        .coalesce(1)
+        rows.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
-        .parquet(_state_path(silver_path))
+        .parquet(path)
     )
 
 
+def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing picked up yet
+        return spark.createDataFrame([], schema)
+
+
+def apply_batch(batch: DataFrame, silver_path: str, batch_id: int = 0) -> None:
+    """Store one batch of snapshot rows for the silver table at ``silver_path``."""
+    rows = clean_bars(parse_snapshots(batch, keep=("symbol", "run_date")), carry=("run_date",))
+    _store(rows.select(*SILVER_ORDER, "run_date").sortWithinPartitions("Symbol", "Date"), batch_id, silver_path)
+    _store(batch.select(F.col("symbol").alias("Symbol"), "run_date").distinct(), batch_id, _record_path(silver_path))
+
+
 def start_snapshot_pickup(
     spark: SparkSession, landing_path: str, silver_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the pickup stream from snapshot files under ``landing_path``."""
     stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("recursiveFileLookup", "true").parquet(landing_path)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, silver_path, bid)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, silver_path, bid)).option(
         "checkpointLocation", checkpoint_path
     )
     if available_now:
@@ -96,15 +70,23 @@ def start_snapshot_pickup(
     return writer.start()
 
 
+def _newest(spark: SparkSession, silver_path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of each symbol's newest snapshot, and which snapshot that is."""
+    record = _read(spark, RECORD_SCHEMA, _record_path(silver_path))
+    newest = record.groupBy("Symbol").agg(F.max("run_date").alias("run_date"))
+    return _read(spark, STORED_SCHEMA, silver_path).join(newest, ["Symbol", "run_date"], "left_semi"), newest
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The stream-maintained silver table in silver columns: each symbol's
-    rows of its newest recorded snapshot."""
-    try:
-        rows = spark.read.schema(STORED_SCHEMA).parquet(silver_path)
-    except AnalysisException:  # nothing picked up yet
-        rows = spark.createDataFrame([], STORED_SCHEMA)
-    state = _current_state(spark, silver_path)
-    if state is None:
-        return rows.select(*SILVER_ORDER)
-    newest = state.select("Symbol", F.col("_stored").alias("run_date"))
-    return rows.join(newest, ["Symbol", "run_date"], "left_semi").select(*SILVER_ORDER)
+    """The stream-maintained silver table in silver columns."""
+    return _newest(spark, silver_path)[0].select(*SILVER_ORDER)
+
+
+def compact_silver(spark: SparkSession, silver_path: str, new_silver_path: str) -> None:
+    """Copy the newest snapshots' rows, without those they replaced, into one
+    partition of a new table. Stop the stream first and start it again on the
+    new table, with the same checkpoint."""
+    rows, newest = _newest(spark, silver_path)
+    rows = rows.select(*SILVER_ORDER, "run_date").repartitionByRange("Symbol", "Date").sortWithinPartitions("Symbol", "Date")
+    _store(rows, -1, new_silver_path)
+    _store(newest, -1, _record_path(new_silver_path))

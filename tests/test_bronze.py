@@ -316,3 +316,17 @@ def test_corporate_actions_match_plain_python(spark, data_dir):
     assert len(got) == len(expected) > 0
     a, b = differences(got, list(expected), digits=15)
     assert not a and not b, (a, b)
+
+
+def test_quoted_numbers_are_no_close_in_restatements(spark):
+    from barlake.operators.snapshots import snapshot_restatements
+
+    # Made-up elements whose closes are text.
+    rows = [
+        (dt.date(2024, 2, run), "A", i, f'{{"Date": "2024-01-0{i + 1}", "Close": {close}}}')
+        for run, closes in ((1, ("1.0", "2.0")), (2, ('"Infinity"', "2.5")), (3, ("1.5", "2.5")))
+        for i, close in enumerate(closes)
+    ]
+    snaps = spark.createDataFrame(rows, "run_date date, symbol string, pos int, payload string")
+    got = {(r.Date.day, r.new_run_date.day, r.kind, r.old_close, r.new_close) for r in snapshot_restatements(snaps).collect()}
+    assert got == {(2, 2, "restated", 2.0, 2.5), (1, 3, "added", None, 1.5)}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import bars, returns, rolling, summary
-from conftest import SILVER_DDL, bars_from_closes, consecutive, d
+from sample_bars import SILVER_DDL, bars_from_closes, consecutive, d
 
 # Made-up closes for the test; expected figures were worked out by hand.
 LONG = [

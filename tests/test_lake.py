@@ -12,7 +12,7 @@ from barlake.operators import summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
 from barlake.sources.tables import read_table
-from conftest import SILVER_DDL
+from sample_bars import SILVER_DDL
 
 # Made-up silver rows for the test, with awkward symbols.
 ROWS = [
@@ -176,3 +176,44 @@ def test_same_location_ignores_scheme_and_trailing_slash():
     assert bronze.same_location("/lake/silver", "file:/lake/silver/")
     assert bronze.same_location("hdfs://nn/lake", "hdfs://nn/lake/")
     assert not bronze.same_location("/lake/silver", "/lake/published")
+
+
+def test_symbol_emptied_by_its_snapshot_leaves_silver_and_summary(spark, scratch):
+    names = ["A", "B", "^X:1"]
+    bars = [(dt.date(2024, 1, i), 1.0, 1.0, 1.0, 1.0, 1, s) for i in (1, 2) for s in names]
+    silver = lake.write_silver(spark.createDataFrame(bars, SILVER_DDL), f"{scratch}/silver")
+    lake.write_summary_buckets(summary.ohlcv_summary(lake.read_silver(spark, silver)), f"{scratch}/summary")
+    others = {r.f for r in lake.read_silver(spark, silver).where("Symbol = 'B'").select(F.input_file_name().alias("f")).collect()}
+    # Made-up snapshots without a usable element.
+    snaps = [(dt.date(2024, 2, 1), s, 0, '{"Date": "2024-01-02", "Open": null}') for s in ("A", "^X:1", "unknown")]
+    snaps = spark.createDataFrame(snaps, "run_date date, symbol string, pos int, payload string")
+    got = pipeline.incremental_gold_refresh(spark, snaps, dt.date(2024, 2, 1), silver, f"{scratch}/summary")
+    assert [r.Symbol for r in got.collect()] == ["B"]
+    left = lake.read_silver(spark, silver)
+    assert {r.Symbol for r in left.collect()} == {"B"}
+    assert {r.f for r in left.select(F.input_file_name().alias("f")).collect()} == others
+
+
+def test_gold_build_leaves_no_working_table(spark, scratch, monkeypatch):
+    silver = spark.createDataFrame(ROWS, SILVER_DDL)
+    pipeline.gold_build(spark, silver, f"{scratch}/gold")
+    monkeypatch.setattr(lake, "materialize", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        pipeline.gold_build(spark, silver, f"{scratch}/gold")
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("barlake_keyed")]
+
+
+def test_runs_report_collisions_and_missing_symbols(spark, data_dir, scratch):
+    from barlake.plans import jobs
+
+    tables = str(data_dir / "sf0.001")
+    jobs.land_snapshot(spark, tables, lake_root=scratch)
+    jobs.bronze_to_silver(spark, tables, lake_root=scratch)
+    reports = f"{scratch}/reports/{jobs.RUN_DATE}"
+    fetched, exchanges = read_table(spark, tables, "fetched_bars"), read_table(spark, tables, "exchanges")
+    expected = bronze.landing_rows(fetched, exchanges, jobs.RUN_DATE)[1]
+    assert spark.read.parquet(f"{reports}/collisions").count() == expected.count()
+    missing = {r.symbol for r in spark.read.parquet(f"{reports}/missing_symbols").collect()}
+    assert missing and missing.isdisjoint(r.Symbol for r in lake.read_silver(spark, f"{scratch}/silver").collect())
+    with pytest.raises(pipeline.MissingSnapshotsError):
+        jobs.bronze_to_silver(spark, tables, lake_root=scratch, strict=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from barlake.operators import quality
-from conftest import SILVER_DDL
+from sample_bars import SILVER_DDL
 
 # Made-up silver rows for the test, each breaking known assertions.
 Q = dt.date(2024, 1, 1)

@@ -13,7 +13,7 @@ from barlake.functions.calendar import python_period_start
 from barlake.functions.symbols import typed_symbol
 from barlake.operators import bars, market, returns, rolling, serving, summary
 from barlake.sources.tables import read_table
-from conftest import bars_from_closes, consecutive
+from sample_bars import bars_from_closes, consecutive
 
 
 def _ramp(spark):
@@ -144,15 +144,23 @@ def test_salted_request_joins_give_the_same_rows(spark, data_dir):
         assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
 
 
-def test_missing_sessions_salted_equals_plain(spark, data_dir):
-    from collections import Counter
+def test_missing_sessions_equals_a_plain_search(spark, data_dir):
+    from collections import defaultdict
 
     from barlake.operators import sessions
+    from barlake.operators.bars import unique_bars
 
     tables = str(data_dir / "odd")
     silver = read_table(spark, tables, "daily_bars")
     universe = read_table(spark, tables, "universe")
-    plain = sessions.missing_sessions(silver, universe)
-    salted = sessions.missing_sessions(silver, universe, rows_per_task=2)
-    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
-    assert plain.count() > 0
+    exchange = {r.Symbol: r.suffix for r in sessions.symbol_exchanges(universe).collect()}
+    dates, traded = defaultdict(set), defaultdict(set)
+    for r in unique_bars(silver).collect():
+        if r.Symbol in exchange:
+            dates[r.Symbol].add(r.Date)
+            traded[exchange[r.Symbol]].add(r.Date)
+    expected = {
+        (s, exchange[s], d) for s, own in dates.items() for d in traded[exchange[s]] - own if min(own) < d < max(own)
+    }
+    rows = [tuple(r) for r in sessions.missing_sessions(silver, universe).collect()]
+    assert len(rows) == len(expected) > 0 and set(rows) == expected

@@ -58,3 +58,32 @@ def test_request_counts_drop_copies_and_count_late_requests(spark, scratch):
 def test_reading_before_any_batch_gives_empty_tables(spark, scratch):
     assert pickup.read_silver(spark, f"{scratch}/none").count() == 0
     assert counting.request_counts(spark, f"{scratch}/none").columns == ["Symbol", "hour", "requests", "sessions"]
+
+
+def test_snapshot_split_over_batches_keeps_every_element(spark, scratch):
+    day = dt.date(2024, 1, 10)
+    for i in range(2):
+        rows = [(day, "A", i, GOOD % (f"2024-01-0{i + 2}", "1.5"))]
+        spark.createDataFrame(rows, SNAP).write.parquet(f"{scratch}/landing/part_{i}")
+        _run(spark, scratch)
+    silver = f"{scratch}/silver"
+    assert sorted(r["Date"].day for r in pickup.read_silver(spark, silver).collect()) == [2, 3]
+    # A batch that is replayed after a failure adds nothing.
+    pickup.apply_batch(spark.createDataFrame(rows, SNAP), silver, 1)
+    assert pickup.read_silver(spark, silver).count() == 2
+    pickup.compact_silver(spark, silver, f"{scratch}/compacted")
+    assert pickup.read_silver(spark, f"{scratch}/compacted").count() == 2
+
+
+def test_a_log_file_hours_behind_is_counted(spark, scratch):
+    # Made-up request log rows for the test.
+    t = dt.datetime(2024, 1, 1, 10, 15, tzinfo=dt.timezone.utc)
+    early, late = t - dt.timedelta(hours=4), t
+    for i, (request, received) in enumerate([(1, late), (2, early), (1, late)]):
+        rows = [(request, t, received, 100, "ABC", "1m")]
+        spark.createDataFrame(rows, counting.REQUEST_SCHEMA).write.parquet(f"{scratch}/log/file_{i}")
+        counting.start_request_counts(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    expected = [("ABC", dt.datetime(2024, 1, 1, 10, 0), 2, 1)]
+    assert [tuple(r) for r in counting.request_counts(spark, f"{scratch}/store").collect()] == expected
+    counting.compact_requests(spark, f"{scratch}/store", f"{scratch}/compacted")
+    assert [tuple(r) for r in counting.request_counts(spark, f"{scratch}/compacted").collect()] == expected
