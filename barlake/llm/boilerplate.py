@@ -50,7 +50,7 @@ def drop_boilerplate(
     names = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")))
     named = rows.select("id", "host", F.explode(F.array_distinct(names)).alias("line"))
     counts = named.groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line")).where(F.col("with_line") >= least_pages)
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    totals = pages.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("all_pages"))
     common = counts.join(totals, "host").where(F.col("with_line") > ratio * F.col("all_pages"))
     # At most (lines of a page / ratio) lines of a host are above the ratio.
     dropped = common.groupBy("host").agg(F.collect_set("line").alias("dropped"))
