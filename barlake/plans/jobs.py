@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import date_text, local_date
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
-from barlake.operators import cleaning, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
+from barlake.operators import audit, cleaning, history, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
 from barlake.plans import pipeline
 from barlake.sources import bronze, lake
 from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, spread_for_parsing, table_path
@@ -115,6 +115,16 @@ def quarantine_bad_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.materialize(bad, fresh_dir(spark, "quarantine") + "/bronze_quarantine")
 
 
+def silver_audit(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Silver compared with the newest snapshots, stored as a table and read
+    back. With ``strict`` a symbol that differs raises."""
+    found = audit.silver_audit(silver_bars(spark, tables_dir), _snapshots(spark, tables_dir))
+    stored = lake.materialize(found, fresh_dir(spark, "audit") + "/silver_audit")
+    if strict:
+        audit.require_match(stored)
+    return stored
+
+
 # Universe and snapshot checks.
 
 
@@ -263,9 +273,30 @@ def annualize_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling.rolling_volatility(silver_bars(spark, tables_dir), periods_per_year=PERIODS_PER_YEAR)
 
 
-def ohlcv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold ohlcv_summary, stored as a fully replaced table and read back."""
-    return lake.materialize(_summary(spark, tables_dir), fresh_dir(spark, "gold") + "/ohlcv_summary")
+def ohlcv_summary(spark: SparkSession, tables_dir: str, fill_short_history: bool = False) -> DataFrame:
+    """Gold ohlcv_summary, stored as a fully replaced table and read back.
+    Returns over more than a symbol's history are NULL, or with
+    ``fill_short_history`` the return since its first bar."""
+    model = _summary(spark, tables_dir)
+    if fill_short_history:
+        model = history.fill_short_horizons(model, returns_since_listing(spark, tables_dir))
+    return lake.materialize(model, fresh_dir(spark, "gold") + "/ohlcv_summary")
+
+
+def returns_since_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For symbols too young for some summary return, the return since their first bar."""
+    return history.returns_since_listing(silver_bars(spark, tables_dir))
+
+
+def weekly_monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars rolled up to weeks and calendar months."""
+    return history.weekly_monthly_bars(silver_bars(spark, tables_dir))
+
+
+def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices as traded, adjusted for the splits and dividends of the newest snapshots."""
+    events = history.latest_events(_snapshots(spark, tables_dir))
+    return history.split_adjusted_history(read_table(spark, tables_dir, "traded_bars"), events)
 
 
 def assemble_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
