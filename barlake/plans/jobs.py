@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import date_text, local_date
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
-from barlake.operators import audit, cleaning, history, market, profile, quality, returns, rolling, serving, sessions, snapshots, summary
-from barlake.plans import pipeline
+from barlake.operators import (
+    audit, cleaning, history, market, profile, quality, returns, rolling, serving, sessions, signals, snapshots, summary, versions,
+)
+from barlake.plans import backfill, pipeline
 from barlake.sources import bronze, lake
 from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, spread_for_parsing, table_path
 from barlake.sources.workspace import fresh_dir
@@ -48,9 +50,9 @@ def _snapshot_keys(spark, tables_dir):
 
 
 def _summary(spark, tables_dir, lake_root=None):
-    # A lake that was refreshed has the summary stored.
+    # A lake that was refreshed or backfilled has the summary stored.
     if lake_root:
-        return spark.read.parquet(f"{lake_root}/gold/ohlcv_summary")
+        return spark.read.parquet(f"{backfill.newest_tables(spark, lake_root) or lake_root}/gold/ohlcv_summary")
     return summary.ohlcv_summary(silver_bars(spark, tables_dir))
 
 
@@ -474,6 +476,11 @@ def max_drawdown_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.max_drawdown_52w(silver_bars(spark, tables_dir))
 
 
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's growth when held only while its 7-bar average is above its 21-bar one."""
+    return signals.crossover_backtest(silver_bars(spark, tables_dir))
+
+
 # Lake writes.
 
 
@@ -564,6 +571,22 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_
     return pipeline.incremental_gold_refresh(spark, _snapshots(spark, tables_dir), run_date, silver_path, summary_path)
 
 
+def backfill_lake(spark: SparkSession, tables_dir: str, lake_root: str | None = None, first=None, last=None) -> DataFrame:
+    """All landed run dates (or those from ``first`` to ``last``) replayed into a
+    lake; its run log. Serving jobs given the same ``lake_root`` read its gold."""
+    return backfill.backfill_lake(spark, _snapshots(spark, tables_dir), lake_root or fresh_dir(spark, "lake"), first, last)
+
+
+def bar_versions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    """All snapshots compacted into the versioned history ``bar_versions``, from
+    which the bars of ``run_date`` are restored as the table ``restored_bars``."""
+    root = lake_root or fresh_dir(spark, "versions")
+    stored = lake.materialize(versions.bar_versions(_snapshots(spark, tables_dir)), f"{root}/bar_versions")
+    runs = lake.materialize(versions.snapshot_runs(_snapshot_keys(spark, tables_dir)), f"{root}/snapshot_runs")
+    lake.materialize(versions.restore_snapshot(stored, runs, run_date), f"{root}/restored_bars")
+    return stored
+
+
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three gold tables rebuilt from silver; row counts."""
     return pipeline.gold_build(spark, silver_bars(spark, tables_dir), fresh_dir(spark, "gold"))
