@@ -7,7 +7,8 @@ apart, the fullest of one with the emptiest of the other. What remains is one
 partition with a small spread.
 
 Groups are dealt into cells by hash and each cell is differenced in a task of
-its own; the cells' partitions are then combined in the same way. Only a group
+its own; the cells' partitions are then combined in the same way, a few hundred
+in a task, until one is left. Only a group
 too large for one shard is divided, row by row, since shards could not be equal
 otherwise.
 """
@@ -28,6 +29,8 @@ from barlake.sources.workspace import reliable_checkpoint
 SHARDS = 24
 #: Groups that one task combines, on average.
 CELL = 20_000
+#: Cells that one task combines.
+CELLS_AT_ONCE = 500
 # Bytes a row takes beside its text.
 ROW_BYTES = 8
 
@@ -86,7 +89,7 @@ def _difference_cell(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _difference_cells(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def place(parts: pd.DataFrame) -> pd.DataFrame:
-        """``shards`` rows a cell; one task takes them all."""
+        """Up to ``shards`` rows a cell."""
         parts = parts.sort_values(["cell", "size", "part"]).reset_index(drop=True)
         partitions = []
         for _, rows in parts.groupby("cell"):
@@ -117,14 +120,22 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     # A group above the fair share is one of fewer than ``shards``.
     piece = F.coalesce(F.pmod(F.xxhash64("id"), "pieces").cast("int"), F.lit(0))
     rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).drop("pieces")
-    cell = F.pmod(F.xxhash64("group", "piece"), F.lit(-(-count // CELL) or 1)).cast("int")
+    cells = -(-count // CELL) or 1
+    cell = F.pmod(F.xxhash64("group", "piece"), F.lit(cells)).cast("int")
     pieces = rows.groupBy("group", "piece").agg(F.sum("size").alias("size")).withColumn("cell", cell)
     placed = reliable_checkpoint(
         pieces.groupBy("cell").applyInPandas(_difference_cell(shards), "group string, piece int, size bigint, cell int, part int")
     )
-    parts = placed.groupBy("cell", "part").agg(F.sum("size").alias("size"))
-    parts = parts.groupBy().applyInPandas(_difference_cells(shards), "cell int, part int, size bigint, shard int")
-    where = placed.join(parts.select("cell", "part", "shard"), ["cell", "part"]).select("group", "piece", "shard")
+    while cells > 1:
+        cells = -(-cells // CELLS_AT_ONCE)
+        parts = placed.groupBy("cell", "part").agg(F.sum("size").alias("size")).withColumn("into", F.pmod("cell", F.lit(cells)))
+        parts = parts.groupBy("into").applyInPandas(_difference_cells(shards), "cell int, part int, size bigint, into int, shard int")
+        placed = reliable_checkpoint(
+            placed.join(parts.drop("size"), ["cell", "part"]).select(
+                "group", "piece", "size", F.col("into").alias("cell"), F.col("shard").alias("part")
+            )
+        )
+    where = placed.select("group", "piece", F.col("part").alias("shard"))
     placed_rows = reliable_checkpoint(rows.join(where, ["group", "piece"]))
     numbered = position_in_group(placed_rows, ["shard"], F.xxhash64("id", "group"), "slot")
     return numbered.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", "slot")

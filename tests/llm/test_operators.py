@@ -167,6 +167,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, monkeypatch, cell,
     rng = random.Random(4)
     texts = ["x" * int(min(2000, rng.paretovariate(0.8) * 20)) + str(rng.randrange(300)) for _ in range(900)] + [None] * 5
     monkeypatch.setattr(sharding, "CELL", cell)
+    monkeypatch.setattr(sharding, "CELLS_AT_ONCE", 2)
     got = sharding.assign_shards(_docs(spark, texts), 6).collect()
     assert len(got) == len(texts)
     size, slots, shards = Counter(), defaultdict(list), defaultdict(set)
