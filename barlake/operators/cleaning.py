@@ -76,11 +76,6 @@ def clean_bars(elements: DataFrame, folder_column: str = "symbol", carry: tuple[
     return drop_incomplete_bars(rounded).select(*SILVER_ORDER, *carry)
 
 
-def stack_frames(frames: list[DataFrame]) -> DataFrame:
-    """Union of per-symbol frames matched by column name; duplicates kept."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def quarantine_bad_elements(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows with at least one unusable field, with ``reasons``, the
     bad field names in order Date, Open, High, Low, Close, Volume.
