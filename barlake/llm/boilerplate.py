@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 #: The share of a host's pages above which a line is boilerplate, and the pages
 #: it must be on at least, so that a host of one or two pages keeps its text.
-RATIO = 0.05
+#: Large hosts rotate their footers and notices, each on a few pages in a hundred.
+RATIO = 0.01
 LEAST_PAGES = 3
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
@@ -54,8 +55,10 @@ def drop_boilerplate(
     common = counts.join(totals, "host").where(F.col("with_line") > ratio * F.col("all_pages"))
     # At most (lines of a page / ratio) lines of a host are above the ratio.
     dropped = common.groupBy("host").agg(F.collect_set("line").alias("dropped"))
-    kept = F.filter("lines", lambda line: ~F.array_contains("dropped", F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))))
-    kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept)
+    # Plain numbers are searched many times faster than pairs of them.
+    dropped = dropped.select("host", F.col("dropped.a").alias("a"), F.col("dropped.b").alias("b"))
+    kept = F.filter("lines", lambda line: ~(F.array_contains("a", F.xxhash64(line)) & F.array_contains("b", F.xxhash64(F.lit(1), line))))
+    kept = F.when(F.col("a").isNull(), F.col("lines")).otherwise(kept)
     return rows.join(dropped, "host", "left").select("id", "lines", F.explode(F.array(kept)).alias("kept")).select(
         F.col("id").alias(id_col),
         F.array_join("kept", "\n").alias("text"),

@@ -132,6 +132,13 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got == {i: (f"Own {i}", 2) for i in range(5)} | {9: ("Menu\nOwn 9\nQuote", 0), 10: ("", 0)}
 
 
+def test_footers_that_a_large_site_rotates_are_boilerplate(spark):
+    pages = [(i, "https://a.example/", f"Own {i}\nShared by two {i // 2}\nFooter {i % 50}") for i in range(200)]
+    pages = spark.createDataFrame(pages, "page_id int, url string, body string")
+    got = boilerplate.drop_boilerplate(pages, F.split("body", "\n")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Own {i}\nShared by two {i // 2}" for i in range(200)}
+
+
 def test_budgets_are_met_to_the_token():
     rng = random.Random(1)
     for _ in range(200):
