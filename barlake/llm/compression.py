@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from barlake.llm.bytetext import Texts, find_words, hash_words, mix, text_slices
 from barlake.sources.workspace import reliable_checkpoint
 
-ORDER = 4
+#: Bytes of context. Keys of one byte more still fit a positive 64-bit number.
+ORDER = 6
 # Words, and byte strings, whose values every task holds in memory: the most
 # frequent ones up to this many. The values of the others are joined.
 HELD_IN_MEMORY = 1_000_000

@@ -100,6 +100,12 @@ def test_ppm_scores_equal_a_plain_trie(spark):
             assert r.score == pytest.approx(sum(cost(b, at) for at in range(order, len(b))))
 
 
+def test_six_bytes_of_context_decide_the_next(spark):
+    texts = ["1 same8", "2 same9"] * 20 + ["1 same8", "1 same9"]
+    got = compression.score_texts(_docs(spark, texts), F.col("doc_id") < 40).orderBy("doc_id").collect()
+    assert got[-2].score > got[-1].score + 0.5
+
+
 def test_exact_duplicates_ignore_only_ascii_case(spark):
     long_text = "Line one of many.\n" * 900
     texts = ["Abc É", "aBC É", "abc é", None, "", long_text, long_text.upper(), long_text + "x", "K", "k"]
