@@ -101,10 +101,12 @@ def mix_sources(
     source_col: str = "source",
     weights: Iterable[int] = WEIGHTS,
     share: float = MIX_SHARE,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``size``, ``source_size``,
     ``target`` and ``copies``, how often (0 to ``MOST_REPEATS``) the mix takes
-    the document.
+    the document. ``row_col``, a column that tells the rows apart where ids may
+    not, is returned as ``row``.
 
     ``size`` gives a document's tokens; null counts as 0. Documents without a
     source are a source of their own, last in order. Documents of size 0 come
@@ -113,8 +115,9 @@ def mix_sources(
     source.
     """
     source = F.when(F.col(source_col).isNull(), "-").otherwise(F.concat(F.lit("+"), F.col(source_col)))
+    row = [] if row_col is None else [F.col(row_col).alias("row")]
     sized = reliable_checkpoint(
-        docs.select(F.col(id_col).alias("id"), source.alias("source"), F.coalesce(size, F.lit(0)).cast("bigint").alias("size"))
+        docs.select(F.col(id_col).alias("id"), source.alias("source"), F.coalesce(size, F.lit(0)).cast("bigint").alias("size"), *row)
     )
     sizes = {r["source"]: int(r["total"]) for r in sized.groupBy("source").agg(F.sum("size").alias("total")).collect()}
     targets = source_targets({None if s == "-" else s[1:]: n for s, n in sizes.items()}, weights, share)
@@ -126,4 +129,23 @@ def mix_sources(
     order = F.xxhash64("id", F.lit(SEED))
     placed = position_in_group(chosen, ["source", "size"], order, "place")
     copies = F.col("passes") + F.when(F.col("place") < F.col("more"), 1).otherwise(0)
-    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"))
+    kept = ["row"] if row else []
+    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"), *kept)
+
+
+def take_mix(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it. Rows with
+    a null or repeated id are taken each for itself."""
+    # Row numbers could differ if they were made anew for each use.
+    rows = reliable_checkpoint(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_col).alias("id"),
+            F.col(source_col).alias("source"),
+            size.alias("size"),
+            F.struct("*").alias("doc"),
+        )
+    )
+    mix = mix_sources(rows, F.col("size"), "id", "source", row_col="row")
+    copies = mix.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+    return rows.select("row", "doc").join(copies, "row").select("doc.*")

@@ -8,7 +8,6 @@ document's shard and slot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.llm import contamination, mixing, near_duplicates, sharding, toxicity
 from barlake.llm.queries import word_count
@@ -34,9 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    copies = mixing.mix_sources(docs, word_count()).where("copies > 0").select("doc_id", "copies")
-    rows = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return rows.select(*docs.columns)
+    return mixing.take_mix(docs, word_count())
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barlake.llm import (
     boilerplate, compression, contamination, exact_duplicates, language, mixing, near_duplicates, queries, secrets, sharding, toxicity,
 )
@@ -267,6 +268,30 @@ def test_odd_rows_give_one_row_each(spark, odd_docs):
     assert sorted(r.doc_id for r in overlaps.collect()) == [1, 2]
 
 
+def test_every_pipeline_stage_keeps_odd_rows(spark, odd_docs, tmp_path):
+    docs = odd_docs.withColumn("copies", F.lit(7))
+    # Made-up labels and benchmark.
+    spark.createDataFrame([(4, 0), (8, 0), (2, 1)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, "the cat sat on the mat today")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES}
+    ids = {name: Counter(r.doc_id for r in rows.select("doc_id").collect()) for name, rows in got.items()}
+    assert all(got[name].columns == docs.columns for name in list(got)[:-1])
+    assert ids["toxicity"][None] == 1
+    assert ids["near duplicates"] == Counter([1, 1, 3, 4, 5, 6, 8, None])
+    assert ids["benchmark decontamination"] == Counter([3, 4, 5, 6, 7, 8, None])
+    assert ids["shards"] == Counter([1, 1, 2, 3, 4, 5, 6, 7, 8, None])
+    copies = Counter()
+    for r in mixing.mix_sources(docs, queries.word_count()).collect():
+        copies[r.doc_id] += r.copies
+    assert ids["source mix"] == copies and copies[None] > 0
+
+
+def test_repeated_ids_are_mixed_row_by_row(spark):
+    docs = spark.createDataFrame([(i % 2 or None, f"w{i}", "a") for i in range(400)], "doc_id bigint, text string, source string")
+    taken = Counter(r.text for r in mixing.take_mix(docs, queries.word_count()).collect())
+    assert sum(taken.values()) == 600 and max(taken.values()) <= mixing.MOST_REPEATS
+
+
 def test_empty_tables_give_no_rows(spark, odd_docs):
     results, overlaps = _operators(spark, odd_docs.limit(0))
     assert {name: r.count() for name, r in results.items()} == dict.fromkeys(results, 0) and overlaps.count() == 0
