@@ -90,7 +90,14 @@ def _extended(stretch: Column, place: Column) -> Column:
     return F.greatest(F.lit(0), stretch["run"] - PENALTY * (place - stretch["last"] - 1)) + 1
 
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage."""
-    found = benchmark_overlaps(docs, benchmark, id_col, text_col)
-    return docs.join(found.select(id_col).distinct(), id_col, "left_anti")
+def without_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage. Rows are judged by
+    their own text, so null and repeated ids make no difference."""
+
+    def name(text: Column) -> Column:
+        # Two 64-bit hashes stand for a text.
+        return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+    texts = docs.select(name(F.col(text_col)).alias("name"), F.col(text_col).alias("body"))
+    found = benchmark_overlaps(texts, benchmark, "name", "body").select(F.col("name").alias("_found")).distinct()
+    return docs.join(found, name(docs[text_col]) == found["_found"], "left_anti")

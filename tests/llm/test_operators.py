@@ -131,6 +131,14 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert contamination.without_contamination(_docs(spark, texts), bench).count() == 3
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    passage = " ".join(f"b{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (1, passage), (1, "clean too"), (2, None)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(0, passage)], "item_id int, text string")
+    got = contamination.without_contamination(docs, bench).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(None, "clean"), (1, "clean too"), (2, None)} and len(got) == 3
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     html = "<html><head><title>t</title></head><body><nav><ul><li>Menu</li></ul></nav><p>Own {0}</p><p>Quote</p></body></html>"
     pages = [(i, f"https://a.example/{i}", html.format(i)) for i in range(5)] + [(9, "http://b.example", html.format(9)), (10, None, None)]
