@@ -29,6 +29,9 @@ WINDOW = 96
 #: of their id, and the windows it takes from each.
 TRAINING_DOCUMENTS = 300
 TRAINING_WINDOWS = 4
+#: Of texts of more bytes than this, training reads a passage of a quarter as
+#: many characters, which are never more bytes.
+TRAINING_BYTES = 20_000
 #: The language of a text without letters.
 UNDETERMINED = "und"
 
@@ -96,23 +99,26 @@ def _label(network: Network, data: np.ndarray, keep: bool = False) -> tuple:
 
 def train(texts: list[str], languages: list[str], steps: int = 150, batch: int = 128, seed: int = 1) -> Network:
     """Fit the network to texts of known language, every byte of a window
-    labelled with the language of its text."""
+    labelled with the language of its text. Texts shorter than a window are
+    filled up with spaces, which count for nothing."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     shape = {"input": (3, 256, UNITS), "state": (3, UNITS, UNITS)}
     layers = tuple({k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shape.items()} for _ in range(2))
     network = Network(names, layers, rng.normal(0, 0.3, (2 * UNITS, len(names))).astype(np.float32), np.zeros(len(names), np.float32))
-    windows, labels = [], []
+    windows, sizes, labels = [], [], []
     for text, language in zip(texts, languages):
         data = np.frombuffer(text.encode().lower(), np.uint8)
         for start in rng.integers(0, max(1, len(data) - WINDOW), TRAINING_WINDOWS):
             part = data[start : start + WINDOW]
-            if len(part) == WINDOW:
-                windows.append(part)
+            if len(part):
+                windows.append(np.pad(part, (0, WINDOW - len(part)), constant_values=32))
+                sizes.append(len(part))
                 labels.append(names.index(language))
     if len(names) < 2 or not windows:
         return network
     data, labels = np.array(windows).T, np.array(labels)
+    used = np.arange(WINDOW)[:, None] < np.array(sizes)
     # Languages count alike, however many windows they have.
     odds_of = 1 / np.bincount(labels, minlength=len(names)).clip(1)[labels]
     weights = [network.out, network.bias, *[layer[k] for layer in layers for k in shape]]
@@ -123,7 +129,7 @@ def train(texts: list[str], languages: list[str], steps: int = 150, batch: int =
         found, ahead, back, trace, trace_back = _label(network, seen, keep=True)
         error = np.exp(found)
         error[:, np.arange(batch), labels[at]] -= 1
-        error = (error / error[..., 0].size).astype(np.float32)
+        error = (error * used[:, at, None] / used[:, at].sum()).astype(np.float32)
         inner = error @ network.out.T
         both = np.concatenate([ahead, back[::-1]], axis=2)
         slopes = [np.einsum("tbi,tbj->ij", both, error), error.sum(axis=(0, 1))]
@@ -141,12 +147,17 @@ def train(texts: list[str], languages: list[str], steps: int = 150, batch: int =
 
 def training_sample(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_col: str) -> tuple[list[str], list[str]]:
     """Texts and languages of a bounded sample of the rows where ``learn``
-    holds and the language is known."""
-    known = docs.where(learn & F.col(lang_col).isNotNull() & F.octet_length(text_col).between(WINDOW + 1, 20_000))
+    holds, the language is known and the text has a letter. Of a text of more
+    than ``TRAINING_BYTES`` it has a passage from a place chosen by its id."""
+    known = docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     # One row per language and hash slot: a fixed number, whatever the size.
     slot = F.pmod(F.xxhash64(id_col), F.lit(TRAINING_DOCUMENTS)).alias("slot")
     chosen = known.groupBy(lang_col, slot).agg(F.min(id_col).alias(id_col)).select(lang_col, id_col)
-    rows = docs.select(id_col, lang_col, text_col).join(broadcast_if_small(chosen), [lang_col, id_col]).orderBy(id_col, text_col).collect()
+    length = TRAINING_BYTES // 4
+    start = F.pmod(F.xxhash64(id_col), F.length(text_col) - length) + 1
+    passage = F.when(F.octet_length(text_col) <= TRAINING_BYTES, F.col(text_col)).otherwise(F.substr(text_col, start.cast("int"), F.lit(length)))
+    rows = known.select(id_col, lang_col, passage.alias(text_col)).join(broadcast_if_small(chosen), [lang_col, id_col])
+    rows = rows.orderBy(id_col, text_col).collect()
     return [r[text_col] for r in rows], [r[lang_col] for r in rows]
 
 

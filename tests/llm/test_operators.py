@@ -251,6 +251,17 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [(r.lang_pred, r.score) for r in got[-2:]] == [("und", 0.0)] * 2
 
 
+def test_languages_of_only_short_or_only_long_texts_are_learned(spark):
+    rng = random.Random(10)
+    parts = {"aa": (["ka", "to", "mi", "ru"], 8), "bb": (["sch", "ein", "ung", "der"], 8000)}
+    texts = [(" ".join(rng.choices(parts[k][0], k=parts[k][1])), k) for k in ("aa", "bb") * 20]
+    docs = _docs(spark, [t for t, _ in texts], lang=[k for _, k in texts])
+    sample = language.training_sample(docs, F.lit(True), "doc_id", "text", "lang")
+    assert set(sample[1]) == {"aa", "bb"} and max(map(len, sample[0])) <= language.TRAINING_BYTES
+    got = language.identify_languages(docs, language.train(*sample, steps=60)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == [k for _, k in texts]
+
+
 def _operators(spark, docs):
     bench = spark.createDataFrame([(0, "the cat sat on the mat today")], "item_id int, text string")
     model = toxicity.train([], [])
