@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from barlake.llm import (
     boilerplate,
+    centroids,
     compression,
     contamination,
+    embeddings,
     exact_duplicates,
     language,
+    manifest,
     mixing,
     near_duplicates,
     secrets,
@@ -113,3 +116,36 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on copies of which some are
+    altered."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 7 == 0,
+        manifest.leaf_digest(*[F.col(f) + 1 if f == "n_chars" else F.col(f) for f in fields]),
+    )
+    proofs = manifest.dataset_proofs(docs, fields, carry={"altered": altered})
+    proofs = proofs.withColumn("folded_root", manifest.fold(F.coalesce("altered", "leaf"), F.col("path")))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with a digest of each centroid."""
+    found = centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
