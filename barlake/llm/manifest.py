@@ -92,7 +92,8 @@ def _top(nodes: pa.Table) -> pa.Table:
 
 
 def _paths(nodes: pa.Table, top: pa.Table) -> pa.Table:
-    """``nodes`` with their paths, given the path of their subtree's top."""
+    """``nodes`` with their paths and their tree's root, given those of their
+    subtree's top."""
     nodes = nodes.sort_by("pos")
     levels, _ = _subtree(nodes)
     paths = [[] for _ in levels[0]]
@@ -102,7 +103,8 @@ def _paths(nodes: pa.Table, top: pa.Table) -> pa.Table:
             at >>= step
             path.append(before[at - 1] if at % 2 else after[at + 1])
     above = top["path"][0].as_py()
-    return nodes.drop_columns(["block", "height"]).append_column("path", pa.array([p + above for p in paths], pa.list_(pa.string())))
+    nodes = nodes.drop_columns(["block", "height"]).append_column("root", pa.array([top["root"][0].as_py()] * len(paths)))
+    return nodes.append_column("path", pa.array([p + above for p in paths], pa.list_(pa.string())))
 
 
 def stored_levels(leaves: DataFrame) -> list[DataFrame]:
@@ -117,15 +119,16 @@ def stored_levels(leaves: DataFrame) -> list[DataFrame]:
 
 
 def with_paths(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """The leaves with the path from each to the end of its root's own path, given
-    as ``roots``: ``tree, path``. Other columns of the leaves stay."""
-    above = roots.select("tree", F.lit(0).cast("bigint").alias("block"), "path")
+    """The leaves with their tree's ``root`` and the ``path`` from each to the end
+    of its root's own path. ``roots`` has ``tree, root, path``. Other columns of the
+    leaves stay."""
+    above = roots.select("tree", F.lit(0).cast("bigint").alias("block"), "root", "path")
     for level in reversed(levels[:-1] or levels):
         nodes = level.withColumn("block", F.shiftright("pos", STEP))
         kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in level.schema if f.name != "height")
         pairs = nodes.groupBy("tree", "block").cogroup(above.groupBy("tree", "block"))
-        found = pairs.applyInArrow(_paths, f"{kept}, path array<string>")
-        above = found.select("tree", F.col("pos").alias("block"), "path")
+        found = pairs.applyInArrow(_paths, f"{kept}, root string, path array<string>")
+        above = found.select("tree", F.col("pos").alias("block"), "root", "path")
     return found
 
 
@@ -158,14 +161,13 @@ def dataset_proofs(
     groups = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "node")
     tops = stored_levels(numbered(groups, ["group"]))
     root = tops[-1].select("node").first()
-    end = rows.sparkSession.createDataFrame([("", [])] if root else [], "tree string, path array<string>")
-    subroots = with_paths(tops, end).select(F.col("group").alias("tree"), F.col("node").alias("subroot"), "path")
-    subroots = reliable_checkpoint(subroots)
-    found = with_paths(levels, subroots).join(subroots.select("tree", "subroot"), "tree")
+    end = rows.sparkSession.createDataFrame([("", *root, [])] if root else [], "tree string, root string, path array<string>")
+    subroots = with_paths(tops, end).select(F.col("group").alias("tree"), F.col("node").alias("root"), "path")
+    found = with_paths(levels, reliable_checkpoint(subroots))
     return found.select(
         F.col("id").alias(id_col),
         F.col("node").alias("leaf"),
-        "subroot",
+        F.col("root").alias("subroot"),
         F.lit(root and root[0]).alias("root"),
         "path",
         *[F.col(column).alias(name) for name, column in names.items()],
