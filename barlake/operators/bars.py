@@ -15,7 +15,7 @@ hash aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BAR_VALUES = ("Open", "High", "Low", "Close", "Volume")
@@ -52,3 +52,26 @@ def whole_symbol() -> Window:
     """All bars of a symbol. It shares ``by_symbol_date``'s ordering so both
     evaluate in one window operator after one sort."""
     return by_symbol_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def usable_closes(bars: DataFrame, keyed: bool = False) -> DataFrame:
+    """Keyed bars whose close is finite and above 0, with that close as a whole
+    number ``Units`` of the symbol's smallest decimal place, ``10 ** -Places``.
+
+    Sums and comparisons of ``Units`` are exact on the closes' shortest decimal
+    text. It is NULL for a close that would take more than 34 digits, as when a
+    symbol's closes span 17 orders of magnitude. Columns: Symbol, Date, Close, Units,
+    Places."""
+    k = bars if keyed else unique_bars(bars)
+    k = k.where((F.col("Close") > 0) & (F.col("Close") < float("inf"))).select("Symbol", "Date", "Close")
+    text = F.split(F.col("Close").cast("string"), "E")
+    digits, power = text[0], F.coalesce(F.get(text, F.lit(1)).cast("int"), F.lit(0))
+    places = F.length(F.substring_index(F.regexp_replace(digits, r"\.0$", "."), ".", -1)) - power
+    k = k.withColumn("Places", F.max(places).over(whole_symbol()))
+    units = F.concat(digits, F.lit("E"), (power + F.col("Places")).cast("string"))
+    return k.select("Symbol", "Date", "Close", units.try_cast("decimal(34,0)").alias("Units"), "Places")
+
+
+def from_units(units: Column) -> Column:
+    """The double nearest to a number of a symbol's ``Units``."""
+    return F.concat(units.cast("string"), F.lit("E"), (-F.col("Places")).cast("string")).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import by_symbol_date, unique_bars
+from barlake.operators.bars import by_symbol_date, usable_closes
 
 SHORT, LONG = 7, 21
 
@@ -15,24 +15,23 @@ def crossover_backtest(bars: DataFrame, keyed: bool = False) -> DataFrame:
     against always holding it, from the 21st bar on and without costs.
 
     Bars whose close is not finite or not above 0 are left out, as are symbols
-    of fewer than 22 bars. Averages are compared on decimals, so equal ones are
-    equal; closes beyond 14 digits before or 10 after the point are compared as
-    doubles. Columns: Symbol, held_bars, trades, Signal_Growth, Hold_Growth."""
-    k = bars if keyed else unique_bars(bars)
-    usable = k.where((F.col("Close") > 0) & (F.col("Close") < float("inf"))).select("Symbol", "Date", "Close")
+    of fewer than 22 bars. The averages are compared exactly, on the closes' decimal
+    text, so equal ones are equal; only beyond 34 digits (see ``usable_closes``) are
+    they compared as doubles. Columns: Symbol, held_bars, trades, Signal_Growth,
+    Hold_Growth."""
+    usable = usable_closes(bars, keyed)
     w = by_symbol_date()
 
-    def above(close: F.Column) -> F.Column:
+    def above(close: str) -> F.Column:
         short, long = (F.sum(close).over(w.rowsBetween(1 - n, 0)) for n in (SHORT, LONG))
         return short * F.lit(LONG // SHORT) > long
 
-    exact = F.col("Close").try_cast("decimal(24,10)")
-    all_exact = F.count(F.when(exact.cast("double") == F.col("Close"), 1)).over(w.rowsBetween(1 - LONG, 0)) == LONG
+    all_exact = F.count("Units").over(w.rowsBetween(1 - LONG, 0)) == LONG
     signals = usable.select(
         "*",
         F.row_number().over(w).alias("_n"),
         F.lead("Close").over(w).alias("_next"),
-        F.when(all_exact, above(exact)).otherwise(above(F.col("Close"))).alias("_above"),
+        F.when(all_exact, above("Units")).otherwise(above("Close")).alias("_above"),
     )
     signals = signals.withColumn("_held", (F.col("_n") >= LONG) & F.col("_above") & F.col("_next").isNotNull())
     signals = signals.withColumn("_starts", F.col("_held") & ~F.lag("_held", 1, False).over(w))

@@ -24,7 +24,8 @@ from barlake.functions.calendar import date_text, local_date
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
 from barlake.operators import (
-    audit, cleaning, history, market, profile, quality, returns, rolling, serving, sessions, signals, snapshots, summary, versions,
+    audit, cleaning, correlation, history, market, outliers, profile, quality, returns, rolling, serving, sessions, signals, snapshots,
+    summary, usage, versions,
 )
 from barlake.plans import backfill, pipeline
 from barlake.sources import bronze, lake
@@ -35,6 +36,7 @@ from barlake.sources.workspace import fresh_dir
 RUN_DATE = dt.date(2026, 12, 31)
 AS_OF = dt.date(2026, 12, 31)
 POINT_IN_TIME = dt.date(2026, 6, 30)
+LATEST_SESSION = dt.date(2026, 12, 30)
 CHART_START = dt.date(2026, 1, 1)
 CHART_PERIOD = "1m"
 
@@ -481,6 +483,21 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.crossover_backtest(silver_bars(spark, tables_dir))
 
 
+def correlated_symbols(spark: SparkSession, tables_dir: str, as_of=LATEST_SESSION) -> DataFrame:
+    """For each symbol, the five others whose daily returns moved most alike over the last year."""
+    return correlation.correlated_symbols(silver_bars(spark, tables_dir), as_of)
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single closes far away from the closes just before and after them."""
+    return outliers.price_outliers(silver_bars(spark, tables_dir))
+
+
+def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard requests by exchange, chart period and day, with all subtotals."""
+    return usage.usage_cube(read_table(spark, tables_dir, "chart_requests"), read_table(spark, tables_dir, "universe"))
+
+
 # Lake writes.
 
 

@@ -98,4 +98,8 @@ def test_equal_averages_do_not_hold(spark):
     assert set(got) == {"FLAT", "UP"}
     assert tuple(got["FLAT"])[1:] == (0, 0, 1.0, 1.0)
     assert (got["UP"].held_bars, got["UP"].trades) == (4, 1)
+    # A third of each number has no end in binary, and 17 digits fill a double.
+    for i, close in enumerate((1.00000000003, 0.12345678901234567, 1.2345678901234567e-9, 3.3e20)):
+        held = crossover_backtest(bars_from_closes(spark, f"S{i}", consecutive("2024-01-01", [close] * 60))).first()
+        assert (held.held_bars, held.trades) == (0, 0)
     assert got["UP"].Signal_Growth == pytest.approx(got["UP"].Hold_Growth) == pytest.approx(1.1**4)
