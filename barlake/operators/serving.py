@@ -70,19 +70,25 @@ def order_by_date(silver: DataFrame, symbol: str) -> DataFrame:
     return unique_bars(symbol_bars(silver, symbol)).select("Date", "Close").orderBy("Date")
 
 
-def price_history(silver: DataFrame, symbol: str, period: str = "1m", as_of=None) -> DataFrame:
-    """Chart series of one symbol for ``period`` counted back from ``as_of``
-    (default today), ascending by date. Unknown periods raise ValueError.
-    Columns: Date, Close, Moving_Average_7, Moving_Average_21."""
+def chart_series(averages: DataFrame, symbol: str, period: str = "1m", as_of=None) -> DataFrame:
+    """Chart series of one symbol from the moving averages of its whole history, for
+    ``period`` counted back from ``as_of`` (default today), ascending by date. Unknown
+    periods raise ValueError. Columns: Date, Close, Moving_Average_7,
+    Moving_Average_21."""
     start = python_period_start(period, _date(as_of) if as_of is not None else dt.date.today())
-    ma = moving_averages(symbol_bars(silver, symbol))
     return (
-        ma.where(F.col("Date") >= F.lit(start))
+        symbol_bars(averages, symbol)
+        .where(F.col("Date") >= F.lit(start))
         .select("Date", "Close", "Moving_Average_7", "Moving_Average_21")
         .orderBy("Date")
     )
 
 
+def price_history(silver: DataFrame, symbol: str, period: str = "1m", as_of=None) -> DataFrame:
+    """``chart_series`` of one symbol, its averages computed from silver."""
+    return chart_series(moving_averages(symbol_bars(silver, symbol)), symbol, period, as_of)
+
+
 def request_periods(requests: DataFrame) -> DataFrame:
     """Each request's normalized period label, chart start and validity.
     Columns: request_id, period, start_date, valid."""

@@ -3,9 +3,10 @@
 The lake keeps ``tables/through=<run date>``, silver and the gold tables as they
 are after that run date, and ``run_log``. A call works on all its run dates at
 once: what silver holds after each follows from the sizes of the snapshots, and
-only the last state is stored. Its log is written last, in one file, and names
-the tables that count. A call that stops before leaves the earlier tables in
-use, and the next one replaces what it left behind.
+only the last state is stored. Its log is written after them, in one file, and
+names the tables to continue from; then the lake's readers are switched to them. A
+call that stops before leaves the earlier tables in use, and the next one replaces
+what it left behind.
 
 Tables of earlier calls stay for readers that still use them. All but the
 newest can be removed at any time.
@@ -64,6 +65,14 @@ def _after_each_run(runs: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def _switch(spark: SparkSession, lake_root: str, through) -> None:
+    """Let readers use the tables of ``through``, unless they were switched to them
+    before: a later refresh may have replaced them since."""
+    tables = f"tables/through={through}"
+    if through and not lake.was_switched_to(spark, lake_root, tables):
+        lake.switch_tables(spark, lake_root, tables, through)
+
+
 def backfill_lake(spark: SparkSession, snapshots: DataFrame, lake_root: str, first=None, last=None) -> DataFrame:
     """Run every landed run date from ``first`` to ``last`` that comes after
     those the lake has seen, and return the lake's run log.
@@ -77,6 +86,7 @@ def backfill_lake(spark: SparkSession, snapshots: DataFrame, lake_root: str, fir
             new = new.where(within)
     through = new.agg(F.max("run_date")).first()[0]
     if through is None:
+        _switch(spark, lake_root, seen)
         return run_log(spark, lake_root)
     runs = snapshot_runs(new)
     bars = reliable_checkpoint(clean_bars(parse_snapshots(new, keep=("symbol", "run_date")), carry=("run_date",)))
@@ -90,4 +100,5 @@ def backfill_lake(spark: SparkSession, snapshots: DataFrame, lake_root: str, fir
     log = _after_each_run(runs, bars)
     log = log if seen is None else log.where(F.col("run_date") > F.lit(seen))
     log.coalesce(1).write.mode("overwrite").parquet(f"{lake_root}/run_log/through={through}")
+    _switch(spark, lake_root, through)
     return run_log(spark, lake_root)

@@ -27,7 +27,7 @@ from barlake.operators import (
     audit, cleaning, correlation, history, market, outliers, profile, quality, returns, rolling, serving, sessions, signals, snapshots,
     summary, usage, versions,
 )
-from barlake.plans import backfill, pipeline
+from barlake.plans import backfill, pipeline, release
 from barlake.sources import bronze, lake
 from barlake.sources.tables import broadcast_if_small, read_table, silver_bars, spread_for_parsing, table_path
 from barlake.sources.workspace import fresh_dir
@@ -52,12 +52,16 @@ def _snapshot_keys(spark, tables_dir):
 
 
 def _summary(spark, tables_dir, lake_root=None):
-    # A lake that was refreshed or backfilled has the summary stored.
     if lake_root:
-        return spark.read.parquet(f"{backfill.newest_tables(spark, lake_root) or lake_root}/gold/ohlcv_summary")
+        return _stored_gold(spark, lake_root, "ohlcv_summary")
     return summary.ohlcv_summary(silver_bars(spark, tables_dir))
 
 
+def _stored_gold(spark, lake_root, table):
+    # Refreshed and backfilled lakes and published releases hold the gold tables.
+    return spark.read.parquet(f"{lake.current_tables(spark, lake_root)}/gold/{table}")
+
+
 def _default_symbol(silver: DataFrame, symbol: str | None) -> str:
     return symbol if symbol is not None else serving.smallest_symbol(silver)
 
@@ -378,15 +382,23 @@ def high_low_52w(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Serving.
 
 
-def summary_lookup(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+def summary_lookup(spark: SparkSession, tables_dir: str, symbol: str | None = None, lake_root: str | None = None) -> DataFrame:
     """One symbol's summary row (default: the smallest symbol)."""
+    if lake_root:
+        stored = _stored_gold(spark, lake_root, "ohlcv_summary")
+        return serving.summary_lookup(stored, _default_symbol(stored, symbol))
     silver = silver_bars(spark, tables_dir)
     s = _default_symbol(silver, symbol)
     return summary.ohlcv_summary(serving.symbol_bars(silver, s))
 
 
-def date_range_filter(spark: SparkSession, tables_dir: str, symbol: str | None = None, start=CHART_START) -> DataFrame:
+def date_range_filter(
+    spark: SparkSession, tables_dir: str, symbol: str | None = None, start=CHART_START, lake_root: str | None = None
+) -> DataFrame:
     """One symbol's moving-average rows from a start date on (default: the smallest symbol, 2026-01-01)."""
+    if lake_root:
+        stored = _stored_gold(spark, lake_root, "moving_average")
+        return serving.symbol_bars(stored, _default_symbol(stored, symbol)).where(F.col("Date") >= F.lit(start))
     silver = silver_bars(spark, tables_dir)
     return serving.date_range_filter(silver, _default_symbol(silver, symbol), start)
 
@@ -398,9 +410,12 @@ def order_by_date(spark: SparkSession, tables_dir: str, symbol: str | None = Non
 
 
 def price_history(
-    spark: SparkSession, tables_dir: str, symbol: str | None = None, period: str = CHART_PERIOD, as_of=AS_OF
+    spark: SparkSession, tables_dir: str, symbol: str | None = None, period: str = CHART_PERIOD, as_of=AS_OF, lake_root: str | None = None
 ) -> DataFrame:
     """One symbol's chart series for a period counted back from an as-of date."""
+    if lake_root:
+        stored = _stored_gold(spark, lake_root, "moving_average")
+        return serving.chart_series(stored, _default_symbol(stored, symbol), period, as_of)
     silver = silver_bars(spark, tables_dir)
     return serving.price_history(silver, _default_symbol(silver, symbol), period, as_of)
 
@@ -557,7 +572,7 @@ def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "publish")
     source = lake.write_silver(silver_bars(spark, tables_dir), f"{root}/silver")
     lake.publish_silver(spark, source, f"{root}/published")
-    return lake.read_silver(spark, f"{root}/published")
+    return lake.read_published_silver(spark, f"{root}/published")
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -609,9 +624,7 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.gold_build(spark, silver_bars(spark, tables_dir), fresh_dir(spark, "gold"))
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
-    """The run date end to end into a lake; row counts."""
-    root = lake_root or fresh_dir(spark, "lake")
+def _refresh(spark, tables_dir, run_date, root):
     args = (
         read_table(spark, tables_dir, "fetched_bars"),
         read_table(spark, tables_dir, "exchanges"),
@@ -620,4 +633,27 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_
         run_date,
         root,
     )
-    return pipeline.daily_refresh(spark, *args).counts
+    return pipeline.daily_refresh(spark, *args)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    """The run date end to end into a lake; row counts."""
+    return _refresh(spark, tables_dir, run_date, lake_root or fresh_dir(spark, "lake")).counts
+
+
+def publish_release(
+    spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None, publish_root: str | None = None
+) -> DataFrame:
+    """The run date end to end into a lake, then published as one release at another
+    location; the release's manifest. Serving jobs that take ``publish_root`` as their
+    ``lake_root`` read it."""
+    root, destination = lake_root or fresh_dir(spark, "lake"), publish_root or fresh_dir(spark, "published")
+    return release.publish_release(spark, _refresh(spark, tables_dir, run_date, root), run_date, root, destination)
+
+
+def gold_from_changed_date(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_root: str | None = None) -> DataFrame:
+    """The stored returns and moving averages brought up to the run date's snapshots;
+    the rows that are new, from each symbol's first changed bar on."""
+    root = lake_root or fresh_dir(spark, "lake")
+    rows = pipeline.refresh_gold_from_changes(spark, _snapshots(spark, tables_dir), run_date, f"{root}/series")
+    return rows.drop("Previous_Close", "Log_Return")

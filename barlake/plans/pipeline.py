@@ -8,6 +8,8 @@
   bronze, write the quality report, then the gold tables.
 * ``merge_snapshot_into_silver`` and ``incremental_gold_refresh``: replace
   only the symbols landed on a run date, in silver and in the summary.
+* ``refresh_gold_from_changes``: recompute returns and averages only from each
+  symbol's first changed bar on.
 
 Every step replaces its output, so a rerun, or a restart after a failure at
 any point, leaves the same tables. Steps pass data through storage or
@@ -23,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators import changes
 from barlake.operators.bars import unique_bars
 from barlake.operators.cleaning import clean_bars, parse_snapshots
 from barlake.operators.quality import quality_report
@@ -152,6 +155,7 @@ class RefreshResult:
     counts: DataFrame  # table_name, rows
     collisions: DataFrame  # symbol, tickers not landed
     report: DataFrame  # the quality report as stored
+    bronze: DataFrame  # the run date's elements: symbol and the eight parsed fields
     stopped: bool  # True when a failed check stopped the run before gold
 
 
@@ -170,7 +174,8 @@ def daily_refresh(
     write the quality report and rebuild the gold tables.
 
     With ``stop_on_failure`` a failed assertion stops the run before gold;
-    rerunning it (or any restart) replaces every table again."""
+    rerunning it (or any restart) replaces every table again. Readers of the lake
+    are switched to the tables once all are complete."""
     bronze_root, silver_path = f"{lake_root}/bronze", f"{lake_root}/silver"
     rows, collisions = bronze.landing_rows(fetched, exchanges, run_date)
     bronze.write_snapshot(rows, bronze_root, run_date)
@@ -186,8 +191,9 @@ def daily_refresh(
     stopped = stop_on_failure and report.where(~F.col("passed")).limit(1).count() > 0
     if not stopped:
         gold = gold_build(spark, silver, f"{lake_root}/gold")
-        return RefreshResult(table_counts(tables).unionByName(gold), collisions, report, False)
-    return RefreshResult(table_counts(tables), collisions, report, True)
+        lake.switch_tables(spark, lake_root, "", _day(run_date))
+        return RefreshResult(table_counts(tables).unionByName(gold), collisions, report, day, False)
+    return RefreshResult(table_counts(tables), collisions, report, day, True)
 
 
 def merge_snapshot_into_silver(spark: SparkSession, snapshots: DataFrame, run_date, silver_path: str) -> DataFrame:
@@ -218,3 +224,25 @@ def incremental_gold_refresh(
     changed = lake.read_silver(spark, silver_path).join(landed, "Symbol", "left_semi")
     lake.refresh_summary_buckets(spark, ohlcv_summary(changed), landed, summary_path)
     return lake.read_summary_buckets(spark, summary_path)
+
+
+def refresh_gold_from_changes(spark: SparkSession, snapshots: DataFrame, run_date, gold_root: str) -> DataFrame:
+    """Bring the stored series ``daily_returns`` and ``moving_average`` under
+    ``gold_root`` up to the snapshots of ``run_date``, and return the rows that are new
+    (see ``gold_from_changed_date``).
+
+    Only rows from each symbol's first changed date on are computed and replaced; stored
+    rows of bars that vanished go. Tables that do not exist yet are first built from
+    the landed symbols' snapshots before. A rerun changes nothing."""
+    bars = reliable_checkpoint(changes.newest_two(snapshots, _day(run_date)))
+    since = reliable_checkpoint(changes.first_changes(bars))
+    rows = reliable_checkpoint(changes.gold_from_changed_date(bars, since))
+    old = bars.where(~F.col("is_new")).drop("is_new")
+    models = {"daily_returns": daily_returns, "moving_average": moving_averages}
+    for name, model in models.items():
+        path, before = f"{gold_root}/{name}", model(old, keyed=True)
+        if not lake.exists(spark, path):
+            lake.write_series(before, path)
+        new = rows.where(F.col("Previous_Close").isNotNull()) if name == "daily_returns" else rows
+        lake.replace_series_from(new.select(*before.columns), since, path)
+    return rows

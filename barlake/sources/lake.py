@@ -13,6 +13,10 @@ only the buckets of the symbols that changed.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from barlake.sources.tables import SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.sources.workspace import reliable_checkpoint
 
 SUMMARY_BUCKETS = 64
+_SWITCHES = "number bigint, tables string, run_date date, token string"
 
 
 LAYOUTS = ("by_symbol", "clustered")
@@ -103,15 +108,25 @@ def register_silver_table(spark: SparkSession, path: str, name: str = "silver_oh
 
 
 def publish_silver(spark: SparkSession, source: str, destination: str) -> str:
-    """Replace the published copy of silver: a full overwrite, so no stale
-    file or partition survives. A destination equal to the source is
-    refused."""
+    """Publish silver at ``destination``, where ``read_published_silver`` finds it.
+
+    The copy is written to a folder of its own and readers are then switched to it,
+    so no stale file survives in what they see, and a write that fails leaves them the
+    copy before. Folders of earlier copies can be removed once nobody reads them. A
+    destination equal to the source is refused."""
     if same_location(source, destination):
         raise ValueError("destination equals source")
-    write_silver(read_silver(spark, source), destination)
+    tables = f"copies/{uuid.uuid4().hex}"
+    write_silver(read_silver(spark, source), f"{destination}/{tables}/silver")
+    switch_tables(spark, destination, tables)
     return destination
 
 
+def read_published_silver(spark: SparkSession, destination: str) -> DataFrame:
+    """The silver last published at ``destination``."""
+    return read_silver(spark, f"{current_tables(spark, destination)}/silver")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a model as a fully rebuilt Parquet table and return the stored
     table, which later steps read instead of recomputing the model."""
@@ -167,3 +182,98 @@ def refresh_summary_buckets(
     combined = kept.unionByName(new_rows.select(*kept.columns)).withColumn("_bucket", _bucket(F.col("Symbol"), buckets))
     combined = reliable_checkpoint(combined.unionByName(touched, allowMissingColumns=True))
     return _replace_buckets(combined, path)
+
+
+SERIES_BUCKETS = 16
+
+
+def _series_parts() -> dict:
+    return {"_bucket": _bucket(F.col("Symbol"), SERIES_BUCKETS), "_year": F.coalesce(F.year("Date"), F.lit(0))}
+
+
+def write_series(rows: DataFrame, path: str) -> str:
+    """Store a table of rows by Symbol and Date in parts of one bucket of symbols and
+    one year, replacing the parts that ``rows`` has rows for."""
+    (
+        rows.withColumns(_series_parts())
+        .hint("rebalance", "_bucket", "_year")
+        .sortWithinPartitions("_bucket", "_year", "Symbol", "Date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket", "_year")
+        .parquet(path)
+    )
+    return path
+
+
+def read_series(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("Symbol").isNotNull()).drop("_bucket", "_year")
+
+
+def replace_series_from(rows: DataFrame, since: DataFrame, path: str) -> str:
+    """Replace the stored rows of each symbol of ``since`` from its date on with its
+    rows in ``rows``; everything before that date, and every other symbol, is kept.
+
+    ``since`` has Symbol and one date. Only parts of those symbols' buckets from the
+    earliest such year on are read and written. Each gets a row without a symbol,
+    which readers skip, so that a part whose last row is gone is replaced too."""
+    stored = rows.sparkSession.read.schema(rows.withColumns(_series_parts()).schema).parquet(path)
+    since = since.toDF("Symbol", "_since")
+    changed = since.withColumn("_bucket", _bucket(F.col("Symbol"), SERIES_BUCKETS))
+    from_year = changed.groupBy("_bucket").agg(F.min(F.year("_since")).alias("_from"))
+    touched = stored.join(from_year, "_bucket").where(F.col("_year") >= F.col("_from")).drop("_from")
+    kept = touched.where(F.col("Symbol").isNotNull()).join(since, "Symbol", "left")
+    kept = kept.where(F.col("_since").isNull() | (F.col("Date") < F.col("_since"))).select(*stored.columns)
+    combined = kept.unionByName(rows.withColumns(_series_parts())).unionByName(touched.select("_bucket", "_year").distinct(), allowMissingColumns=True)
+    # A table cannot be overwritten while the same job still reads it.
+    combined = reliable_checkpoint(combined)
+    (
+        combined.repartition("_bucket", "_year")
+        .sortWithinPartitions("_bucket", "_year", "Symbol", "Date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket", "_year")
+        .parquet(path)
+    )
+    return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if something is stored at ``path``."""
+    try:
+        spark.read.schema("any int").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def _switches(spark: SparkSession, root: str) -> DataFrame:
+    # A lake that nothing was switched in yet has no such folder.
+    path = f"{root}/current"
+    return spark.read.schema(_SWITCHES).parquet(path) if exists(spark, path) else spark.createDataFrame([], _SWITCHES)
+
+
+def switch_tables(spark: SparkSession, root: str, tables: str, run_date: dt.date | None = None) -> None:
+    """Make ``tables``, a folder of ``silver`` and ``gold`` below ``root``, the one that
+    readers of the lake use from now on.
+
+    The switch is one small file, written after all tables are complete: a run that
+    stops before leaves readers with the tables they had."""
+    last = _switches(spark, root).agg(F.max("number")).first()[0] or 0
+    row = [(last + 1, tables, run_date, uuid.uuid4().hex)]
+    spark.createDataFrame(row, _SWITCHES).coalesce(1).write.mode("append").parquet(f"{root}/current")
+
+
+def current_tables(spark: SparkSession, root: str, run_date: dt.date | None = None) -> str:
+    """The folder that readers of the lake at ``root`` use: the last one switched to
+    (for ``run_date`` if given), or ``root`` itself if there is none."""
+    rows = _switches(spark, root)
+    rows = rows if run_date is None else rows.where(F.col("run_date") == F.lit(run_date))
+    newest = rows.orderBy(F.desc("number"), "token").first()
+    return f"{root}/{newest.tables}" if newest and newest.tables else root
+
+
+def was_switched_to(spark: SparkSession, root: str, tables: str) -> bool:
+    return not _switches(spark, root).where(F.col("tables") == tables).isEmpty()

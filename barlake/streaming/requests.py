@@ -12,6 +12,8 @@ replay, so a restart from the checkpoint never counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +52,16 @@ def start_request_counts(
     spark: SparkSession, log_path: str, store_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start counting the request log files under ``log_path``."""
+    return start_request_store(spark, counted_requests, log_path, store_path, checkpoint_path, available_now)
+
+
+def start_request_store(
+    spark: SparkSession, keep: Callable[[DataFrame], DataFrame], log_path: str, store_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start storing what ``keep`` takes from each micro-batch of the request log
+    files under ``log_path``."""
     log = spark.readStream.schema(REQUEST_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
-    writer = log.writeStream.foreachBatch(lambda df, bid: _store_batch(counted_requests(df), bid, store_path)).option(
+    writer = log.writeStream.foreachBatch(lambda df, bid: _store_batch(keep(df), bid, store_path)).option(
         "checkpointLocation", checkpoint_path
     )
     if available_now:

@@ -45,15 +45,24 @@ def test_registered_table_sees_every_partition(spark, scratch):
     assert spark.table("test_silver").where("Symbol = '007421'").count() == 2
 
 
-def test_publishing_refuses_its_source_and_replaces_stale_partitions(spark, scratch):
+def test_publishing_refuses_its_source_and_replaces_stale_partitions(spark, scratch, monkeypatch):
     df = spark.createDataFrame(ROWS, SILVER_DDL)
     src = lake.write_silver(df, f"{scratch}/silver")
     with pytest.raises(ValueError):
         lake.publish_silver(spark, src, src + "/")
     dest = f"{scratch}/published"
-    lake.write_silver(spark.createDataFrame([(dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, "STALE")], SILVER_DDL), dest)
+    stale = spark.createDataFrame([(dt.date(2020, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, "STALE")], SILVER_DDL)
+    lake.publish_silver(spark, lake.write_silver(stale, f"{scratch}/stale"), dest)
+
+    def stop(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(lake, "switch_tables", stop)
+        lake.publish_silver(spark, src, dest)
+    assert _multiset(lake.read_published_silver(spark, dest)) == _multiset(stale)
     lake.publish_silver(spark, src, dest)
-    assert _multiset(lake.read_silver(spark, dest)) == _multiset(df)
+    assert _multiset(lake.read_published_silver(spark, dest)) == _multiset(df)
 
 
 def test_snapshot_publish_leaves_other_run_dates(spark, scratch):

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from barlake.streaming import requests as counting
 from barlake.streaming import snapshots as pickup
+from barlake.streaming import visits
 
 SNAP = "run_date date, symbol string, pos int, payload string"
 GOOD = '{"Date": "%s", "Open": 1.0, "High": 2.0, "Low": 0.5, "Close": %s, "Volume": 10}'
@@ -87,3 +91,33 @@ def test_a_log_file_hours_behind_is_counted(spark, scratch):
     assert [tuple(r) for r in counting.request_counts(spark, f"{scratch}/store").collect()] == expected
     counting.compact_requests(spark, f"{scratch}/store", f"{scratch}/compacted")
     assert [tuple(r) for r in counting.request_counts(spark, f"{scratch}/compacted").collect()] == expected
+
+
+def test_visits_equal_a_plain_loop_in_any_order_of_arrival(spark, scratch):
+    rng = random.Random(4)
+    start, gap = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(hours=12)
+    log = [(i, start + dt.timedelta(minutes=rng.randint(0, 20_000)), start, i % 5, rng.choice([" abc.nx", "ABC", "def", "", None]), "1m") for i in range(300)]
+    # Exactly one gap apart, and a microsecond less.
+    log += [(1000 + i, start + i * gap, start, 9, "abc", None) for i in range(3)]
+    log += [(2000, start, start, 8, "abc", None), (2001, start + gap - dt.timedelta(microseconds=1), start, 8, "def", None)]
+    expected = []
+    for session in {r[3] for r in log}:
+        last = None
+        for _, at, _, _, symbol, _ in sorted((r for r in log if r[3] == session), key=lambda r: r[1]):
+            if last is None or at - last >= gap:
+                expected.append([session, at, at, 0, set()])
+            last = expected[-1][2] = at
+            expected[-1][3] += 1
+            expected[-1][4] |= {symbol.strip().split(".")[0].upper()} if symbol else set()
+    expected = sorted((s, a.timestamp(), b.timestamp(), n, len(symbols)) for s, a, b, n, symbols in expected)
+    rng.shuffle(log)
+    schema = "request_id bigint, requested_at timestamp, received_at timestamp, session_id bigint, symbol string, period string"
+    for i in range(3):
+        # Every wave brings some requests again; the last start finds nothing new.
+        spark.createDataFrame(log[i * 100 : i * 100 + 120], schema).write.parquet(f"{scratch}/log/{i}")
+        for _ in range(1 + (i == 2)):
+            visits.start_visits(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    got = visits.stored_visits(spark, f"{scratch}/store", gap).select(
+        "session_id", F.unix_micros("started_at") / 1e6, F.unix_micros("ended_at") / 1e6, "requests", "symbols"
+    )
+    assert sorted(map(tuple, got.collect())) == expected
