@@ -24,8 +24,8 @@ from barlake.functions.calendar import date_text, local_date
 from barlake.functions.prices import PERIODS_PER_YEAR
 from barlake.functions.symbols import ticker_suffix
 from barlake.operators import (
-    audit, cleaning, correlation, history, market, outliers, profile, quality, returns, rolling, serving, sessions, signals, snapshots,
-    summary, usage, versions,
+    audit, cleaning, correlation, history, market, outliers, profile, quality, reach, returns, rolling, serving, sessions, signals, snapshots,
+    suggestions, summary, usage, versions,
 )
 from barlake.plans import backfill, pipeline, release
 from barlake.sources import bronze, lake
@@ -39,6 +39,7 @@ POINT_IN_TIME = dt.date(2026, 6, 30)
 LATEST_SESSION = dt.date(2026, 12, 30)
 CHART_START = dt.date(2026, 1, 1)
 CHART_PERIOD = "1m"
+REACH_START = dt.date(2026, 12, 1)
 
 
 def _snapshots(spark, tables_dir):
@@ -508,6 +509,28 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.price_outliers(silver_bars(spark, tables_dir))
 
 
+def ewma_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualised volatility at every bar after the first, recent returns weighing more."""
+    return rolling.ewma_volatility(silver_bars(spark, tables_dir))
+
+
+def symbol_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each requested symbol that silver lacks, the closest spellings it has."""
+    return suggestions.symbol_suggestions(read_table(spark, tables_dir, "chart_requests"), silver_bars(spark, tables_dir))
+
+
+def reach_for_any_range(
+    spark: SparkSession, tables_dir: str, first=REACH_START, last=AS_OF, lake_root: str | None = None
+) -> DataFrame:
+    """Estimated distinct sessions per symbol over a span of days, from daily sketches.
+    The sketches are stored as the table ``session_sketches`` of the lake; a later call
+    for another span reads them instead of the log."""
+    path = f"{lake_root or fresh_dir(spark, 'reach')}/session_sketches"
+    if not lake.exists(spark, path):
+        lake.materialize(reach.session_sketches(read_table(spark, tables_dir, "chart_requests")), path)
+    return reach.reach_in_range(spark.read.parquet(path), first, last)
+
+
 def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard requests by exchange, chart period and day, with all subtotals."""
     return usage.usage_cube(read_table(spark, tables_dir, "chart_requests"), read_table(spark, tables_dir, "universe"))

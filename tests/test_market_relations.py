@@ -6,13 +6,18 @@ import datetime as dt
 import random
 from decimal import Decimal
 from functools import reduce
+from math import log, sqrt
 from statistics import correlation, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.operators import correlation as peers
 from barlake.operators.correlation import correlated_symbols
 from barlake.operators.outliers import price_outliers
+from barlake.operators.reach import reach_in_range, session_sketches
+from barlake.operators.rolling import ewma_volatility
+from barlake.operators.suggestions import symbol_suggestions
 from barlake.operators.usage import listing_at_request, usage_cube
 from sample_bars import SILVER_DDL, bars_from_closes, consecutive, d
 
@@ -129,3 +134,59 @@ def test_subtotals_equal_separate_counts(dashboard):
             key = (level, *[None if level & bit else r[c] for c, bit in (("suffix", 4), ("period", 2), ("day", 1))])
             expected.setdefault(key, []).append(r.session_id)
     assert got == {k: (len(s), len(set(s))) for k, s in expected.items()}
+
+
+@pytest.mark.parametrize("decay", [0.94, 0.5, 0.999])
+def test_ewma_equals_a_plain_loop_over_a_long_history(spark, decay):
+    rng = random.Random(5)
+    closes = [100.0]
+    for i in range(10_000):
+        closes.append(closes[-1] * (1 + rng.gauss(0, 0.01)) if i % 997 else 0.0 if i % 2 else 100.0)
+    closes = [c or (0.0 if i % 3 else 50.0) for i, c in enumerate(closes)]
+    expected, variance = [], None
+    for before, close in zip(closes, closes[1:]):
+        if before > 0 and close > 0:
+            r = log(close / before) ** 2
+            variance = r if variance is None else decay * variance + (1 - decay) * r
+        expected.append(variance and sqrt(252 * variance))
+    got = ewma_volatility(bars_from_closes(spark, "A", consecutive("1990-01-01", closes)), decay).orderBy("Date").collect()
+    assert [r.Volatility for r in got] == pytest.approx(expected, rel=1e-9)
+
+
+def test_suggestions_equal_edit_distance_over_all_pairs(spark):
+    rng = random.Random(6)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    known = sorted({"".join(rng.choices("ABC", k=rng.randint(1, 6))) for _ in range(40)} | {"É&1"})
+    typed = ["".join(rng.choices("abcd", k=rng.randint(1, 8))) for _ in range(60)] + ["é&", "a" * 5000, "", None]
+    requests = spark.createDataFrame(list(enumerate(typed)) * 2, "request_id bigint, symbol string")
+    got = {}
+    for r in symbol_suggestions(requests, spark.createDataFrame([(k,) for k in known * 2], "Symbol string")).orderBy("Typed", "rank").collect():
+        got.setdefault((r.Typed, r.requests), []).append((r.edits, r.Symbol))
+    expected = {}
+    for text in {t.upper() for t in typed if t} - set(known):
+        near = sorted((distance(text, k), k) for k in known if abs(len(k) - len(text)) < 3)
+        expected[text, sum(t is not None and t.upper() == text for t in typed)] = [n for n in near if n[0] <= 2][:3]
+    assert got == {k: near for k, near in expected.items() if near}
+
+
+def test_sketches_count_any_range_of_days(spark):
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    log = spark.range(60_000).select(
+        (F.lit(start) + F.make_interval(days=(F.col("id") % 30).cast("int"))).alias("requested_at"),
+        F.pmod(F.xxhash64("id"), F.lit(9000)).alias("session_id"),
+        F.when(F.col("id") % 10 == 0, " few ").otherwise("many.nx").alias("symbol"),
+    )
+    sketches = session_sketches(log).cache()
+    for first, last in ((1, 30), (5, 5), (10, 20)):
+        days = log.where(F.dayofmonth("requested_at").between(first, last))
+        exact = {r.s: r.n for r in days.groupBy(F.upper(F.substring_index(F.trim("symbol"), ".", 1)).alias("s")).agg(F.count_distinct("session_id").alias("n")).collect()}
+        got = {r.Symbol: r.sessions for r in reach_in_range(sketches, dt.date(2024, 1, first), dt.date(2024, 1, last)).collect()}
+        assert got == {s: pytest.approx(n, rel=0.05) for s, n in exact.items()}

@@ -13,7 +13,7 @@ WRITING = {
     "quarantine_bad_elements", "quality_report", "quality_violations", "daily_returns", "moving_average",
     "ohlcv_summary", "materialize_gold", "land_snapshot", "bronze_to_silver", "write_silver",
     "register_silver_table", "publish_silver", "publish_snapshot", "merge_snapshot_into_silver",
-    "incremental_gold_refresh", "gold_build", "daily_refresh", "silver_audit", "publish_release", "gold_from_changed_date",
+    "incremental_gold_refresh", "gold_build", "daily_refresh", "silver_audit", "publish_release", "gold_from_changed_date", "reach_for_any_range",
 }
 READING = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)
