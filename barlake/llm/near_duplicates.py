@@ -64,13 +64,14 @@ def _sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id")[rows],
+                        batch.column("text")[rows],
                         pa.array(sizes.astype(np.int64)),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(each), pa.array(paths.reshape(-1).view(np.int64))),
                         pa.Array.from_buffers(pa.binary(), len(sets), [None, pa.py_buffer(each), pa.py_buffer(sketches)]),
                     ],
-                    ["id", "shingles", "set_a", "set_b", "paths", "sketch"],
+                    ["id", "text", "shingles", "set_a", "set_b", "paths", "sketch"],
                 )
 
     return sketch
@@ -244,6 +245,34 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, width: int, percent: i
     return links.unionByName(compare(met))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """``(id, text, shingles, component, keeper)`` per row: a hash of its text, the
+    smallest id of its component, and the text hash of the row that stands for the
+    component under that id."""
+    body = F.col(text_col)
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(body).alias("text"), body.alias("body"))
+    schema = "id bigint, text bigint, shingles bigint, set_a bigint, set_b bigint, paths array<bigint>, sketch binary"
+    sketched = reliable_checkpoint(texts.select("id", "text", "body").mapInArrow(_sketcher(width), schema))
+    # One row stands for all with an equal set. Ids may repeat, so each gets a key.
+    same, row = ["shingles", "set_a", "set_b"], ["id", "text"]
+    firsts = sketched.where("shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct(*row)).alias("first"))
+    firsts = reliable_checkpoint(firsts.select(*same, "first.*", F.monotonically_increasing_id().alias("key")))
+    keys = firsts.select(*row, F.col("key"))
+    sets = sketched.drop(*same).join(keys, row).drop(*row).withColumnRenamed("key", "id").dropDuplicates(["id"])
+    # Four deviations below the expected agreement of two sets that just qualify.
+    places, share = TREES * LEVELS, percent / 100
+    least_equal = int(places * share - 4 * (places * share * (1 - share)) ** 0.5)
+    proposed = connected_components(_proposed_links(sets, least_equal))
+    unique = texts.join(keys, row).select(F.col("key").alias("id"), "body").dropDuplicates(["id"])
+    groups = connected_components(_confirmed_links(unique, reliable_checkpoint(proposed), width, percent))
+    labels = firsts.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    labels = reliable_checkpoint(labels)
+    heads = labels.groupBy("component").agg(F.min(F.struct(*row)).alias("head"))
+    labels = labels.join(heads, "component").select(*same, F.col("head.id").alias("component"), F.col("head.text").alias("keeper"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return sketched.select(*row, *same).join(labels, same, "left").select(*row, "shingles", component.alias("component"), "keeper")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -252,44 +281,28 @@ def near_duplicate_groups(
     Documents are linked when their sets of ``width``-word shingles share at
     least ``percent`` per cent of their union; ``component_id`` is the smallest
     id reachable over links. Equal texts share a component. A null text or one
-    without words has no shingles and no links. Repeated rows stay repeated.
+    without words has no shingles and no links. Repeated rows stay repeated, and
+    rows of one id with different texts each have their own text's component.
     A row with a null id keeps a row, with a null ``component_id``, and takes
     no part. An empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("body"))
-    schema = "id bigint, shingles bigint, set_a bigint, set_b bigint, paths array<bigint>, sketch binary"
-    sketched = reliable_checkpoint(texts.mapInArrow(_sketcher(width), schema))
-    same = ["shingles", "set_a", "set_b"]
-    firsts = sketched.where("shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    firsts = reliable_checkpoint(firsts.where("first IS NOT NULL"))
-    sets = sketched.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    # Four deviations below the expected agreement of two sets that just qualify.
-    places, share = TREES * LEVELS, percent / 100
-    least_equal = int(places * share - 4 * (places * share * (1 - share)) ** 0.5)
-    proposed = connected_components(_proposed_links(sets, least_equal))
-    unique = texts.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    groups = connected_components(_confirmed_links(unique, reliable_checkpoint(proposed), width, percent))
-    labels = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        *same, F.coalesce("component", "first").alias("component")
-    )
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return (
-        sketched.select("id", *same)
-        .join(labels, same, "left")
-        .select(
-            F.col("id").alias(id_col),
-            F.col("shingles").alias("n_shingles"),
-            component.alias("component_id"),
-            F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"),
-        )
+    return _grouped(docs, id_col, text_col, width, percent).select(
+        F.col("id").alias(id_col),
+        F.col("shingles").alias("n_shingles"),
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("id"), F.lit(False)).alias("kept"),
     )
 
 
 def without_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each group does.
-    Repeated rows of one id all stay; rows with a null id stay too."""
-    groups = near_duplicate_groups(docs, id_col, text_col, width, percent)
-    dropped = groups.where("NOT kept AND component_id IS NOT NULL").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    """The rows of ``docs`` that stay when one document of each group does. A document
+    is an id with a text: its repeated rows all stay, and another text under the same
+    id is judged for itself. Rows with a null id or without words stay too. An empty
+    table stays empty."""
+    groups = _grouped(docs, id_col, text_col, width, percent)
+    dropped = groups.where("keeper IS NOT NULL AND (id <> component OR text <> keeper)").where("id IS NOT NULL")
+    dropped = dropped.select(F.col("id").alias("_id"), F.col("text").alias("_text")).distinct()
+    same = (docs[id_col].cast("bigint") == dropped["_id"]) & (F.xxhash64(docs[text_col]) == dropped["_text"])
+    return docs.join(dropped, same, "left_anti")

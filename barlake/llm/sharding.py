@@ -112,14 +112,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + ROW_BYTES
     digest = F.coalesce(F.md5(F.col(text_col).cast("binary")), F.lit("null"))
     rows = docs.select(F.col(id_col).alias("id"), size.alias("size"), F.crc32(F.col(text_col).cast("binary")).alias("crc"), digest.alias("group"))
-    rows = reliable_checkpoint(rows)
+    rows = reliable_checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
     groups = rows.groupBy("group").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     total, count = groups.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("group")).first()
     fair = max(1, total // shards)
     large = groups.where(F.col("size") > fair).select("group", F.ceil(F.col("size") * 16 / fair).cast("int").alias("pieces"))
     # A group above the fair share is one of fewer than ``shards``.
-    piece = F.coalesce(F.pmod(F.xxhash64("id"), "pieces").cast("int"), F.lit(0))
-    rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).drop("pieces")
+    told_apart = F.when(F.col("id").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("id"))
+    piece = F.coalesce(F.pmod(told_apart, "pieces").cast("int"), F.lit(0))
+    rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).drop("pieces", "row")
     cells = -(-count // CELL) or 1
     cell = F.pmod(F.xxhash64("group", "piece"), F.lit(cells)).cast("int")
     pieces = rows.groupBy("group", "piece").agg(F.sum("size").alias("size")).withColumn("cell", cell)
@@ -141,8 +142,18 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     return numbered.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", "slot")
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, folder: str, id_col: str = "doc_id") -> None:
-    """Store ``docs`` under ``folder``, one ``shard=`` folder per shard, rows in
-    slot order within each file. ``id_col`` must tell the rows apart."""
-    rows = docs.join(assigned.select(id_col, "shard", "slot"), id_col)
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def place_documents(docs: DataFrame, shards: int = SHARDS, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with two more columns, ``shard`` and ``slot``. Each row has
+    a place of its own, whether ids are null, repeated or missing. An empty table stays
+    empty."""
+    # Row numbers could differ if they were made anew for each use.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.struct("*").alias("doc"))
+    rows = reliable_checkpoint(rows)
+    placed = assign_shards(rows, shards, "row", "text").select("row", "shard", "slot")
+    return rows.join(placed, "row").select("doc.*", "shard", "slot")
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Store the result of ``place_documents`` under ``folder``, one ``shard=`` folder
+    per shard, rows in slot order within each file."""
+    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -28,6 +28,8 @@ DIMENSIONS = 8
 #: hash of their id, and the longest text among them in bytes.
 TRAINING_DOCUMENTS = 1500
 TRAINING_BYTES = 16_000
+# Bytes of training texts that are cut into passages at once.
+TRAINING_SLICE = 1 << 19
 
 _SIZES = (4, 5, 6)
 _NONE = 1 << BUCKET_BITS
@@ -98,7 +100,7 @@ def train(texts: list[str], toxic: list[bool], rounds: int = 12, steps: int = 40
     labels = np.array(toxic, float)
     if not len(labels) or labels.min() == labels.max():
         return Model(np.zeros(_NONE + 1, np.float32), 8.0 if len(labels) and labels[0] else -8.0)
-    parts = [cut_passages(t) for _, t in text_slices(pa.array(texts, pa.string()))]
+    column = pa.array(texts, pa.string())
     embedding = rng.normal(0, 0.1, (_NONE + 1, DIMENSIONS)).astype(np.float32)
     embedding[_NONE] = 0
     # The two classes' weights differ by this vector; only that matters.
@@ -108,7 +110,9 @@ def train(texts: list[str], toxic: list[bool], rounds: int = 12, steps: int = 40
     for turn in range(rounds):
         model = Model(embedding @ weights, bias)
         ids, owners, seen = [], [], 0
-        for cut in parts:
+        # Passages take many times the room of their text: cut some, and anew each time.
+        for _, part in text_slices(column, TRAINING_SLICE):
+            cut = cut_passages(part)
             odds = passage_odds(model, cut)
             for a, b in zip(cut.first[:-1].tolist(), cut.first[1:].tolist()):
                 # Nothing is known at first: learn from several passages.

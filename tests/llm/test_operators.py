@@ -68,6 +68,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_texts_under_a_repeated_id_are_judged_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = [(3, a), (5, a), (5, b), (6, c + " end"), (6, c), (7, c), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups if r.doc_id) == [(3, 3), (5, 3), (5, 5), (6, 6), (6, 6), (7, 6)]
+    left = Counter(map(tuple, near_duplicates.without_near_duplicates(docs).collect()))
+    assert left.pop((6, c), 0) + left.pop((6, c + " end"), 0) == 1
+    assert left == {(3, a): 1, (5, b): 1, (None, a): 2}
+
+
 def test_ppm_scores_equal_a_plain_trie(spark):
     rng = random.Random(5)
     texts = [" ".join(_invented(rng, rng.randint(0, 40), 30)) for _ in range(40)] + [None, "É à ÎX"]
@@ -209,6 +220,21 @@ def test_a_group_larger_than_a_shard_is_divided(spark):
     assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
 
 
+def test_a_large_group_without_ids_is_divided(spark):
+    docs = spark.createDataFrame([(None, "same text")] * 3000 + [(i, f"t{i}") for i in range(3000)], "doc_id bigint, text string")
+    sizes = [r.s for r in sharding.assign_shards(docs, 8).groupBy("shard").agg(F.sum("size").alias("s")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_placed_documents_keep_their_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(i // 2 or None, f"text {i % 50}", i) for i in range(200)], "doc_id bigint, text string, shard_no int")
+    placed = sharding.place_documents(docs, 4)
+    sharding.write_shards(placed, f"{tmp_path}/shards")
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter(map(tuple, stored.select(*docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    assert stored.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+
+
 def test_secrets_of_known_shape_and_random_ones(spark):
     rng = random.Random(6)
     characters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
