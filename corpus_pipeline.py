@@ -2,7 +2,8 @@
 
 ``STAGES`` lists them in order. A stage takes ``(spark, docs, tables_dir)`` and
 returns the documents it keeps, in the columns it was given; the last adds each
-document's shard and slot.
+document's shard and slot. Repeated rows, null ids and texts and empty tables pass all
+stages.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document, repeats included, in shards of equal bytes."""
-    return sharding.assign_shards(docs)
+    """Every document, repeats included, with its place in shards of equal bytes."""
+    return sharding.place_documents(docs)
 
 
 STAGES = [
