@@ -104,7 +104,8 @@ def test_ppm_scores_equal_a_plain_trie(spark):
     tokens = Counter(w for i, t in enumerate(texts) if i not in held for w in [*_words(t), None])
     n, v = sum(tokens.values()), len(tokens)
     for in_memory in (1_000_000, 20):
-        got = compression.score_texts(_docs(spark, texts), F.col("doc_id") % 4 != 1, in_memory=in_memory).orderBy("doc_id").collect()
+        held_keys = {"words_in_memory": in_memory, "grams_in_memory": in_memory}
+        got = compression.score_texts(_docs(spark, texts), F.col("doc_id") % 4 != 1, **held_keys).orderBy("doc_id").collect()
         for r, t, b in zip(got, texts, coded, strict=True):
             words = [*_words(t), None]
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in tokens for w in words), n)
