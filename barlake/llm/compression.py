@@ -36,9 +36,9 @@ ORDER = 6
 WORDS_IN_MEMORY = 1_000_000
 GRAMS_IN_MEMORY = 2_000_000
 # Distinct keys a counting task gathers before it passes them on.
-TALLY = 3_000_000
+TALLY = 1_500_000
 # Distinct byte strings whose costs a task computes at once.
-AT_ONCE = 1_000_000
+AT_ONCE = 500_000
 
 WORD, PAIR = 0, 1
 _END = mix(np.array([7], np.uint64))
