@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -295,12 +296,16 @@ class _Values:
         return out
 
 
-def _scorer(words: _Values, grams: _Values) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(tables: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``tables``: the values of words and of byte strings. A worker holds a broadcast
+    once, but what a function brings along twice."""
+
     def lists(keys: np.ndarray, first: np.ndarray, missing: np.ndarray) -> pa.Array:
         counts = np.r_[0, np.cumsum(missing)][first].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(counts), pa.array(keys[missing].view(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, grams = tables.value
         for batch in batches:
             for part, texts in text_slices(batch.column("body")):
                 word_keys, word_first = _word_keys(texts)
@@ -376,7 +381,7 @@ def score_texts(
     gram_values, rare_grams = _most_frequent(grams, grams_in_memory)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     scored = rows.mapInArrow(
-        _scorer(word_values, gram_values),
+        _scorer(spark.sparkContext.broadcast((word_values, gram_values))),
         f"id {id_type}, learn boolean, tokens bigint, known bigint, base double, cost double, words array<bigint>, grams array<bigint>",
     )
     scored = reliable_checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
