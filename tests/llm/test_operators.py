@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barlake.llm import (
-    boilerplate, compression, contamination, exact_duplicates, language, mixing, near_duplicates, queries, secrets, sharding, toxicity,
+    boilerplate, components, compression, contamination, exact_duplicates, language, mixing, near_duplicates, queries, secrets, sharding, toxicity,
 )
 
 
@@ -48,6 +48,24 @@ def _plain_groups(texts, width, percent):
     return [(len(s), c) for s, c in zip(sets, label)]
 
 
+@pytest.mark.parametrize("in_one_task", [1_000_000, -1])
+def test_components_equal_a_plain_search(spark, monkeypatch, in_one_task):
+    monkeypatch.setattr(components, "LINKS_IN_ONE_TASK", in_one_task)
+    rng = random.Random(11)
+    # A long chain, a star, a ring, stray pairs, and links that count for nothing.
+    links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(45)] + [(500, 500), (None, 501)]
+    rng.shuffle(links)
+    label = {x: x for pair in links if None not in pair and pair[0] != pair[1] for x in pair}
+    for _ in label:
+        for a, b in links:
+            if a in label and b in label:
+                label[a] = label[b] = min(label[a], label[b])
+    table = spark.createDataFrame(links, "a bigint, b bigint").repartition(3)
+    assert dict(map(tuple, components.connected_components(table).distinct().collect())) == label
+    assert components.connected_components(table.limit(0)).count() == 0
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     rng = random.Random(3)
     texts = []
