@@ -135,8 +135,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in _worth_reading(data, offsets) + part.start:
                 text = bodies[int(i)].as_py() or ""
                 known[i] = spans = known_spans(text)
+                # Both are in order: the furthest end of the spans that begin before a
+                # token ends says whether one overlaps it.
+                later, reached = 0, 0
                 for m in _TOKEN.finditer(text):
-                    if not any(a < m.end() and m.start() < b for a, _, b in spans):
+                    while later < len(spans) and spans[later][0] < m.end():
+                        reached, later = max(reached, spans[later][2]), later + 1
+                    if reached <= m.start():
                         length = int(math.log2(m.end() - m.start()) * 2)
                         candidates[i].append((m.start(), m.end(), length, _step(randomness(m[0]))))
         yield pa.RecordBatch.from_arrays(
