@@ -4,9 +4,9 @@ Documents are counted by source and exact length. A source whose target exceeds
 its size is taken whole once or twice; what is left of its target is a budget
 to fill with documents taken once more. Each length first gives its
 proportional share, so that the mix keeps the source's lengths. A subset sum
-over the lengths that remain, a bounded knapsack, then meets the rest of the
-budget to the token wherever a combination does. Which documents of a length
-are taken is decided by a seeded hash of their ids.
+over the lengths that remain, a bounded knapsack, then fits the rest of the
+budget to the token. Which documents of a length are taken is decided by a seeded
+hash of their ids.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
 SEED = 17
+# Tokens of a budget that are searched for an exact fit, one bit each for every step.
+SEARCHED = 1 << 18
 
 
 def source_targets(sizes: dict[str | None, int], weights: Iterable[int] = WEIGHTS, share: float = MIX_SHARE) -> dict[str | None, float]:
@@ -47,31 +49,19 @@ def source_targets(sizes: dict[str | None, int], weights: Iterable[int] = WEIGHT
     return targets
 
 
-def fill_budget(budget: int, counts: dict[int, int]) -> dict[int, int]:
-    """How many documents of each length to take so that their lengths sum up
-    to ``budget``, or as close below it as any combination found.
-
-    ``counts``: documents by length. Bit ``s`` of ``reach`` says that some
-    choice among the lengths seen so far sums up to ``s``."""
-    total = sum(size * n for size, n in counts.items())
-    taken = {size: n * budget // total for size, n in counts.items()} if total else {}
-    budget -= sum(size * n for size, n in taken.items())
-    spare = {size: n - taken[size] for size, n in counts.items() if size and n > taken[size]}
-    sizes = sorted(spare, reverse=True)
-    # Whole documents fill the budget down to a few of the longest.
-    for size in sizes:
-        n = min(spare[size], max(0, budget - 4 * sizes[0]) // size)
-        taken[size], spare[size], budget = taken[size] + n, spare[size] - n, budget - n * size
-    mask, reach, steps = (1 << (budget + 1)) - 1, 1, []
-    for size in sizes:
-        n, lot = min(spare[size], budget // size), 1
+def _closest_sum(budget: int, counts: dict[int, int]) -> dict[int, int]:
+    """How many documents of each length sum up to ``budget``, or as close below it as
+    any choice does. Bit ``s`` of ``reach`` says that some choice among the lengths
+    seen so far sums up to ``s``; short lengths come first, as they soon reach all."""
+    mask, reach, steps, taken = (1 << (budget + 1)) - 1, 1, [], dict.fromkeys(counts, 0)
+    for size in sorted(counts):
+        n, lot = min(counts[size], budget // size), 1
         while n and not reach >> budget & 1:
             lot = min(lot, n)
-            steps.append((size, lot, reach))
-            reach |= reach << size * lot & mask
-            n, lot = n - lot, 2 * lot
-        if reach >> budget & 1:
-            break
+            wider = reach | reach << size * lot & mask
+            if wider != reach:
+                steps.append((size, lot, reach))
+            reach, n, lot = wider, n - lot, 2 * lot
     at = reach.bit_length() - 1
     for size, lot, before in reversed(steps):
         if not before >> at & 1:
@@ -80,6 +70,34 @@ def fill_budget(budget: int, counts: dict[int, int]) -> dict[int, int]:
     return taken
 
 
+def fill_budget(budget: int, counts: dict[int, int]) -> dict[int, int]:
+    """How many documents of each length to take so that their lengths sum up
+    to ``budget``. ``counts``: documents by length.
+
+    Where each length's proportional share leaves no exact fit, shares are given back
+    until ``SEARCHED`` tokens are open. A budget within ``SEARCHED`` is thus met
+    whenever any choice meets it, and else missed by as little as possible."""
+    total = sum(size * n for size, n in counts.items())
+    sizes = sorted(filter(None, counts), reverse=True)
+    usual = next((s for s in sizes if s <= SEARCHED // 8), 0)
+    best, least = {}, budget + 1
+    for longest, room, shared in ((usual, 4 * usual, budget), (SEARCHED, SEARCHED, max(0, budget - SEARCHED))):
+        taken = {size: n * shared // total if total else 0 for size, n in counts.items()}
+        left = budget - sum(size * n for size, n in taken.items())
+        # Whole documents fill the budget down to what the search is for.
+        for size in sizes:
+            n = min(counts[size] - taken[size], max(0, left - (room if size <= longest else 0)) // size)
+            taken[size], left = taken[size] + n, left - n * size
+        spare = {s: counts[s] - taken[s] for s in sizes if s <= min(longest, left) and counts[s] > taken[s]}
+        for size, n in _closest_sum(left, spare).items():
+            taken[size], left = taken[size] + n, left - n * size
+        if left < least:
+            best, least = taken, left
+        if not left:
+            break
+    return best
+
+
 def _fit(targets: dict[str, float]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         """One source's lengths; their number depends on its longest text, not
