@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     taught = docs.where(_fold("doc_id", 5) != 0)
-    model = toxicity.train(*toxicity.training_sample(taught, labels, "doc_id", "text", "toxic"))
+    model = toxicity.learn_toxicity(taught, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

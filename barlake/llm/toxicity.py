@@ -142,16 +142,29 @@ def train(texts: list[str], toxic: list[bool], rounds: int = 12, steps: int = 40
     return Model((embedding @ weights).astype(np.float32), float(bias))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[list[str], list[bool]]:
-    """Texts and labels of at most ``TRAINING_DOCUMENTS`` documents a class."""
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all ``(body, is_toxic)`` rows of one task."""
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch.column("body").to_pylist()
+        toxic += batch.column("is_toxic").to_pylist()
+    model = train(texts, toxic)
+    yield pa.RecordBatch.from_arrays([pa.array([model.evidence.tobytes()]), pa.array([model.bias])], ["evidence", "bias"])
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Train on at most ``TRAINING_DOCUMENTS`` documents a class, in one task. Only
+    the model reaches the driver. Without any labelled text all count as harmless."""
     sized = docs.where(F.octet_length(text_col) <= TRAINING_BYTES).select(id_col)
     known = sized.join(labels.select(id_col, F.col(label_col).cast("boolean").alias("is_toxic")), id_col)
     order = [F.xxhash64(id_col), F.col(id_col)]
     chosen = known.where("is_toxic").orderBy(*order).limit(TRAINING_DOCUMENTS).unionByName(
         known.where("NOT is_toxic").orderBy(*order).limit(TRAINING_DOCUMENTS)
     )
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen.distinct()), id_col).orderBy(*order, text_col).collect()
-    return [r[text_col] for r in rows], [r["is_toxic"] for r in rows]
+    rows = docs.select(id_col, F.col(text_col).alias("body")).join(F.broadcast(chosen.distinct()), id_col)
+    rows = rows.repartition(1).sortWithinPartitions(*order, "body", "is_toxic").select("body", "is_toxic")
+    found = rows.mapInArrow(_train, "evidence binary, bias double").first()
+    return Model(np.frombuffer(found["evidence"], np.float32), found["bias"]) if found else train([], [])
 
 
 def _scorer(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

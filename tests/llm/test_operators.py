@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,7 +196,9 @@ def test_budgets_are_met_to_the_token():
         taken = mixing.fill_budget(budget, counts)
         assert all(0 <= n <= counts[s] for s, n in taken.items())
         filled = sum(s * n for s, n in taken.items())
-        assert filled <= budget and budget - filled <= max(counts)
+        assert filled == max(s for s in sums if s <= budget)
+    long = {2_000_000: 1, 1_000_000: 2} | {2 * size: 3 for size in range(1, 3000)}
+    assert sum(s * n for s, n in mixing.fill_budget(5_000_001, long).items()) == 5_000_000
     assert mixing.source_targets({"a": 100, "b": 10, None: 90}) == {"a": 168.0, "b": 20.0, None: 112.0}
 
 
@@ -269,6 +272,33 @@ def test_secrets_of_known_shape_and_random_ones(spark):
     assert got[2] == ("", "random:4:44") and got[3] == got[4] == got[5] == ("", "")
 
 
+def test_random_strings_beside_known_secrets(spark):
+    rng = random.Random(16)
+    # Made-up credentials, some of them touching each other.
+    parts = ["password=", "AKIA", " ", "\n", '"', "="]
+    made = ["".join(rng.choices("0123456789abcdef", k=24)), "".join(rng.choices("ABCDEFGHIJKLMNOPQ0123", k=20)), "x" * 22]
+    texts = ["".join(rng.choice(parts + made) for _ in range(40)) for _ in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(texts)], ["id", "body"])
+    found = next(secrets._scan([batch]))
+    for text, candidates in zip(texts, found.column("candidates").to_pylist()):
+        known = secrets.known_spans(text)
+        tokens = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_-]{20,}={0,2}", text)]
+        assert [(c["start"], c["stop"]) for c in candidates] == [
+            (a, b) for a, b in tokens if not any(start < b and a < stop for start, _, stop in known)
+        ]
+
+
+def test_toxicity_learns_from_labelled_documents(spark):
+    rng = random.Random(17)
+    # Made-up insult.
+    texts = [" ".join(rng.choices(["lorem", "ipsum", "dolor", "amet"], k=30) + ["grumblewort"] * (i % 3 == 0)) for i in range(150)]
+    docs = _docs(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(docs, labels)
+    assert all((r.score > 0.5) == (r.doc_id % 3 == 0) for r in toxicity.score_toxicity(docs, model).collect())
+    assert toxicity.learn_toxicity(docs.limit(0), labels).bias == toxicity.train([], []).bias
+
+
 def test_toxicity_learns_words_and_their_misspellings(spark):
     rng = random.Random(8)
 
