@@ -18,8 +18,7 @@ from barlake.sources.workspace import fresh_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose most toxic passage is likelier harmless than not."""
-    sample = toxicity.training_sample(docs, read_table(spark, tables_dir, "labels"), "doc_id", "text", "toxic")
-    return toxicity.without_toxic(docs, toxicity.train(*sample))
+    return toxicity.without_toxic(docs, toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
