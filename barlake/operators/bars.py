@@ -22,10 +22,10 @@ BAR_VALUES = ("Open", "High", "Low", "Close", "Volume")
 KEY = ("Symbol", "Date")
 
 
-def unique_bars(bars: DataFrame, values: tuple[str, ...] = BAR_VALUES) -> DataFrame:
-    """One row per (Symbol, Date) whose rows agree; NULL dates removed.
+def unique_bars(bars: DataFrame, values: tuple[str, ...] = BAR_VALUES, key: tuple[str, ...] = KEY) -> DataFrame:
+    """One row per ``key``, (Symbol, Date), whose rows agree; NULL dates removed.
 
-    Output columns: Symbol, Date and ``values`` in that order.
+    Output columns: ``key`` and ``values`` in that order.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in values:
@@ -34,13 +34,13 @@ def unique_bars(bars: DataFrame, values: tuple[str, ...] = BAR_VALUES) -> DataFr
             F.max(c).alias(f"_max_{c}"),
             F.count(c).alias(f"_n_{c}"),
         ]
-    grouped = bars.where(F.col("Date").isNotNull()).groupBy(*KEY).agg(*aggs)
+    grouped = bars.where(F.col("Date").isNotNull()).groupBy(*key).agg(*aggs)
     agree = F.lit(True)
     for c in values:
         n = F.col(f"_n_{c}")
         same = (n == F.col("_rows")) & F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))
         agree = agree & ((n == 0) | same)
-    return grouped.where(agree).select(*KEY, *[F.col(f"_min_{c}").alias(c) for c in values])
+    return grouped.where(agree).select(*key, *[F.col(f"_min_{c}").alias(c) for c in values])
 
 
 def by_symbol_date() -> Window:

@@ -1,5 +1,5 @@
-"""Long-range views of a symbol's history: calendar bars, returns since listing
-and prices adjusted for splits and dividends.
+"""Long-range views of a symbol's history: calendar bars, returns since listing,
+prices adjusted for splits and dividends, and histories mended from older snapshots.
 """
 
 from __future__ import annotations
@@ -112,3 +112,32 @@ def split_adjusted_history(traded: DataFrame, events: DataFrame) -> DataFrame:
     return adjusted.select(
         "Symbol", "Date", *[(F.col(c) * F.col("Factor")).alias(c) for c in PRICE_FIELDS], F.col("volume").alias("Volume"), "Factor"
     )
+
+
+def mended_history(snapshots: DataFrame) -> DataFrame:
+    """Every date that any snapshot of a symbol has, from the newest snapshot with it.
+
+    Vendors restate whole histories after splits and dividends, so an older snapshot
+    may be on another price level. Its bars are multiplied by ``Factor``: the newest
+    snapshot's close divided by the older one's on the last earlier date that both have,
+    else on the first later one, else 1. Bars of the newest snapshot stay as landed.
+
+    Elements without a date or with a price that is not finite or not above 0 do not
+    count, nor do dates on which a snapshot disagrees with itself. No snapshot is joined
+    with another: windows over a date, then over a snapshot, carry the closes across.
+    Columns: Symbol, Date, Open, High, Low, Close, Volume, source_run_date, Factor."""
+    newest = snapshots.groupBy(F.col("symbol").alias("Symbol")).agg(F.max("run_date").alias("_newest"))
+    landed = parse_snapshots(snapshots, keep=("symbol", "run_date")).withColumnRenamed("symbol", "Symbol")
+    for price in PRICE_FIELDS:
+        landed = landed.where((F.col(price) > 0) & (F.col(price) < float("inf")))
+    bars = unique_bars(landed, key=("Symbol", "run_date", "Date")).join(newest, "Symbol")
+    of_date = Window.partitionBy("Symbol", "Date")
+    newest_close = F.max(F.when(F.col("run_date") == F.col("_newest"), F.col("Close"))).over(of_date)
+    bars = bars.select("*", F.max("run_date").over(of_date).alias("source_run_date"), (newest_close / F.col("Close")).alias("_level"))
+    # A bar that the newest snapshot lacks has no level of its own.
+    order = Window.partitionBy("Symbol", "run_date").orderBy("Date")
+    before = F.last("_level", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.first("_level", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    factor = F.when(F.col("run_date") == F.col("_newest"), 1.0).otherwise(F.coalesce(before, first, F.lit(1.0)))
+    kept = bars.withColumn("Factor", factor).where("run_date = source_run_date")
+    return kept.select("Symbol", "Date", *[(F.col(c) * F.col("Factor")).alias(c) for c in PRICE_FIELDS], "Volume", "source_run_date", "Factor")

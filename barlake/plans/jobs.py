@@ -499,6 +499,16 @@ def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.crossover_backtest(silver_bars(spark, tables_dir))
 
 
+def momentum_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of the past year's strongest symbols, renewed monthly, against all symbols."""
+    return signals.momentum_portfolio(silver_bars(spark, tables_dir))
+
+
+def exchange_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An equal-weight index of each exchange, the market line beside a symbol's chart."""
+    return market.exchange_index(silver_bars(spark, tables_dir), read_table(spark, tables_dir, "universe"))
+
+
 def correlated_symbols(spark: SparkSession, tables_dir: str, as_of=LATEST_SESSION) -> DataFrame:
     """For each symbol, the five others whose daily returns moved most alike over the last year."""
     return correlation.correlated_symbols(silver_bars(spark, tables_dir), as_of)
@@ -642,6 +652,13 @@ def bar_versions(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, lake_r
     return stored
 
 
+def mended_history(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Each symbol's newest history with its holes filled from older snapshots, stored as
+    the table ``mended_history``."""
+    root = lake_root or fresh_dir(spark, "mended")
+    return lake.materialize(history.mended_history(_snapshots(spark, tables_dir)), f"{root}/mended_history")
+
+
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three gold tables rebuilt from silver; row counts."""
     return pipeline.gold_build(spark, silver_bars(spark, tables_dir), fresh_dir(spark, "gold"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import defaultdict
 
 import pytest
 
 from barlake.operators import audit, history
 from barlake.operators.summary import ohlcv_summary
+from barlake.plans import jobs
+from bruteforce import parse
 from sample_bars import SILVER_DDL, bars_from_closes, consecutive, d
 
 TRADED_DDL = "symbol string, session date, open double, high double, low double, close double, volume bigint"
@@ -101,3 +105,55 @@ def test_audit_counts_repeats_changes_and_absent_symbols(spark):
     with pytest.raises(audit.SilverMismatchError, match="2 symbols: A, OLD"):
         audit.require_match(found)
     audit.require_match(found.where("Symbol = 'EMPTY'"))
+
+
+def plain_mended_history(rows) -> dict:
+    """(Symbol, Date) to the rest of its mended bar, one snapshot after another."""
+    prices = ("Open", "High", "Low", "Close")
+    snapshots = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    for r in rows:
+        bar = parse(r.payload)
+        dates = snapshots[r.symbol][r.run_date]
+        if bar["Date"] and all(bar[p] is not None and 0 < bar[p] < math.inf for p in prices):
+            dates[bar["Date"]].add((*(bar[p] for p in prices), bar["Volume"]))
+    mended = {}
+    for symbol, runs in snapshots.items():
+        agreed = {run: {day: next(iter(b)) for day, b in dates.items() if len(b) == 1} for run, dates in runs.items()}
+        newest = agreed[max(agreed)]
+        for day in set().union(*agreed.values()):
+            run = max(r for r, bars in agreed.items() if day in bars)
+            shared = sorted(newest.keys() & agreed[run].keys())
+            anchor = ([x for x in shared if x < day][-1:] or shared[:1]) if run != max(agreed) else []
+            factor = newest[anchor[0]][3] / agreed[run][anchor[0]][3] if anchor else 1.0
+            bar = agreed[run][day]
+            mended[symbol, day] = (*(p * factor for p in bar[:4]), bar[4], run, factor)
+    return mended
+
+
+def test_holes_are_filled_at_the_newest_price_level(spark):
+    def bar(day, close, volume=5):
+        return {"Date": day, "Open": close, "High": close, "Low": close, "Close": close, "Volume": volume}
+
+    elements = [
+        *[("2024-01-15", "A", bar(f"2024-01-0{i}", 10.0 * i)) for i in range(1, 8)],
+        # Restated to half the price from the 4th on, with holes on the 1st, 5th and 7th.
+        *[("2024-02-01", "A", bar(f"2024-01-0{i}", (10.0 if i < 4 else 5.0) * i)) for i in (2, 3, 4, 6)],
+        ("2024-02-01", "A", bar("2024-01-07", 1.0)),
+        ("2024-02-01", "A", bar("2024-01-07", 2.0)),
+        ("2024-01-15", "GONE", bar("2024-01-02", 3.0, None)),
+        ("2024-02-01", "GONE", bar("2024-01-02", 0.0)),
+    ]
+    landed = snapshots(spark, elements)
+    got = {(r.Symbol, r.Date): tuple(r)[2:] for r in history.mended_history(landed).collect()}
+    assert got == plain_mended_history(landed.collect())
+    factors = {(s, day.day): row[-1] for (s, day), row in got.items()}
+    assert factors == {("A", i): 0.5 if i in (5, 7) else 1.0 for i in range(1, 8)} | {("GONE", 2): 1.0}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_mended_history_equals_a_plain_version(spark, data_dir, tables):
+    folder = str(data_dir / tables)
+    expected = plain_mended_history(spark.read.parquet(f"{folder}/bar_snapshots.parquet").collect())
+    rows = jobs.mended_history(spark, folder).collect()
+    assert len(rows) == len(expected)
+    assert {(r.Symbol, r.Date): tuple(r)[2:] for r in rows} == expected
