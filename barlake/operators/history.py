@@ -12,6 +12,7 @@ from barlake.functions.payload import PRICE_FIELDS
 from barlake.functions.prices import simple_return
 from barlake.operators.bars import unique_bars
 from barlake.operators.cleaning import parse_snapshots
+from barlake.sources.tables import broadcast_if_small
 
 
 def weekly_monthly_bars(bars: DataFrame, keyed: bool = False) -> DataFrame:
@@ -78,14 +79,15 @@ def latest_events(snapshots: DataFrame) -> DataFrame:
     the greatest finite amounts above 0, else a dividend of 0 and a split of 1.
     Columns: Symbol, Date, dividend, split."""
     newest = snapshots.groupBy("symbol").agg(F.max("run_date").alias("run_date"))
+    # Older payloads are never parsed, and none is shuffled unless there are very many symbols.
+    latest = snapshots.join(broadcast_if_small(newest), ["symbol", "run_date"], "left_semi")
 
     def amount(c: str) -> F.Column:
         return F.when((F.col(c) > 0) & (F.col(c) < float("inf")), F.col(c))
 
-    parsed = parse_snapshots(snapshots, keep=("symbol", "run_date"))
-    events = parsed.select("symbol", "run_date", "Date", amount("Dividends").alias("d"), amount("Stock_Splits").alias("s"))
-    # Events are rare: only they are shuffled, not the payloads.
-    events = events.where("Date IS NOT NULL AND (d IS NOT NULL OR s IS NOT NULL)").join(newest, ["symbol", "run_date"])
+    parsed = parse_snapshots(latest, keep=("symbol",))
+    events = parsed.select("symbol", "Date", amount("Dividends").alias("d"), amount("Stock_Splits").alias("s"))
+    events = events.where("Date IS NOT NULL AND (d IS NOT NULL OR s IS NOT NULL)")
     return events.groupBy(F.col("symbol").alias("Symbol"), "Date").agg(
         F.coalesce(F.max("d"), F.lit(0.0)).alias("dividend"), F.coalesce(F.max("s"), F.lit(1.0)).alias("split")
     )

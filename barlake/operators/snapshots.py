@@ -173,14 +173,15 @@ def restatement_impact(snapshots: DataFrame) -> DataFrame:
     pairs = runs.select(
         "symbol", F.lag("run_date").over(rw).alias("old_run_date"), F.col("run_date").alias("new_run_date")
     ).where(F.col("old_run_date").isNotNull())
-    new = rets.select(
-        "symbol", F.col("run_date").alias("new_run_date"), "Date", F.col("close").alias("_nc"), F.col("ret").alias("_nr")
-    )
-    old = rets.select(
-        "symbol", F.col("run_date").alias("old_run_date"), "Date", F.col("close").alias("_oc"), F.col("ret").alias("_or")
+    # A Date's bar in the last snapshot that has one; it is in the old snapshot if that
+    # is the one just before.
+    before = Window.partitionBy("symbol", "Date").orderBy("run_date")
+    seen = rets.select(
+        "symbol", F.col("run_date").alias("new_run_date"), F.lag("run_date").over(before).alias("old_run_date"),
+        F.col("close").alias("_nc"), F.lag("close").over(before).alias("_oc"),
+        F.col("ret").alias("_nr"), F.lag("ret").over(before).alias("_or"),
     )
-    both = pairs.join(new, ["symbol", "new_run_date"]).join(old, ["symbol", "old_run_date", "Date"])
-    per_pair = both.groupBy("symbol", "old_run_date", "new_run_date").agg(
+    per_pair = seen.where(F.col("old_run_date").isNotNull()).groupBy("symbol", "old_run_date", "new_run_date").agg(
         F.count_if(F.col("_nc") != F.col("_oc")).alias("restated"),
         F.count_if(~F.col("_nr").eqNullSafe(F.col("_or"))).alias("returns_changed"),
         F.max(F.abs(F.col("_nr") - F.col("_or"))).alias("max_return_change"),
