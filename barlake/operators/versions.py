@@ -32,14 +32,28 @@ def bar_versions(snapshots: DataFrame) -> DataFrame:
         "Symbol", "run_date", F.row_number().over(order).alias("n"), F.lead("run_date").over(order).isNull().alias("newest")
     )
     bars = clean_bars(parse_snapshots(snapshots, keep=("symbol", "run_date")), carry=("run_date",))
-    held = bars.join(runs, ["Symbol", "run_date"]).repartition("Symbol", "Date").distinct()
-    # Within a stretch the snapshot number grows as fast as the row number.
-    row = F.row_number().over(Window.partitionBy(*VERSION_COLUMNS).orderBy("n"))
-    return (
-        held.withColumn("stretch", F.col("n") - row)
-        .groupBy(*VERSION_COLUMNS, "stretch")
-        .agg(F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"), F.max("newest").alias("is_current"))
-        .drop("stretch")
+    held = bars.join(runs, ["Symbol", "run_date"]).repartition("Symbol", "Date")
+    # One sort serves both steps, and only it holds many rows in memory.
+    of_bar = Window.partitionBy(*VERSION_COLUMNS).orderBy("n")
+    all_of_bar = of_bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = held.select(
+        *VERSION_COLUMNS,
+        "n",
+        F.col("run_date").alias("first_run_date"),
+        F.lag("n").over(of_bar).alias("n_before"),
+        F.lag("run_date").over(of_bar).alias("run_before"),
+        F.max("run_date").over(all_of_bar).alias("last_run"),
+        F.max("newest").over(all_of_bar).alias("reaches_newest"),
+    )
+    # A repeat within a snapshot has the number of the row before it and starts nothing.
+    starts = rows.where(F.col("n_before").isNull() | (F.col("n_before") < F.col("n") - 1))
+    # A stretch ends with the row before the next stretch's first.
+    end = F.lead("run_before").over(of_bar)
+    return starts.select(
+        *VERSION_COLUMNS,
+        "first_run_date",
+        F.coalesce(end, "last_run").alias("last_run_date"),
+        (end.isNull() & F.col("reaches_newest")).alias("is_current"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,27 @@ def test_every_snapshot_can_be_restored(spark, landed):
     assert not history.where("Symbol = 'B' AND is_current").count()
 
 
+def test_repeats_within_a_snapshot_neither_split_nor_join_stretches(spark):
+    bar, other = ("2024-01-02", 1.0), ("2024-01-03", 2.0)
+    landed = [[bar, bar, bar], [bar, other, bar], [other], [other, bar, bar], [bar, other]]
+    rows = [(d(f"2024-02-0{n}"), "A", i, element(*e)) for n, elements in enumerate(landed, 1) for i, e in enumerate(elements)]
+    history = versions.bar_versions(spark.createDataFrame(rows, DDL)).collect()
+    assert sorted((r.Close, r.first_run_date.day, r.last_run_date.day, r.is_current) for r in history) == [
+        (1.0, 1, 2, False),
+        (1.0, 4, 5, True),
+        (2.0, 2, 5, True),
+    ]
+
+
+def test_versions_hold_the_bars_in_one_sort_only(spark, landed):
+    plan = versions.bar_versions(landed.where("pos >= 0"))._jdf.queryExecution().executedPlan().toString()
+    # What stands above the shuffle by symbol and date handles all bars of a task.
+    above = re.split(r"Exchange hashpartitioning\(Symbol#\d+, Date#\d+", plan)
+    assert len(above) == 2
+    assert above[0].count("Sort [") == 1
+    assert "Aggregate" not in above[0]
+
+
 def test_equal_averages_do_not_hold(spark):
     flat = bars_from_closes(spark, "FLAT", consecutive("2024-01-01", [0.1] * 30))
     rising = bars_from_closes(spark, "UP", consecutive("2024-01-01", [1.1**i for i in range(25)]))
