@@ -69,11 +69,13 @@ def round_prices(df: DataFrame, columns=PRICE_FIELDS, scale: int = 2) -> DataFra
 
 
 def clean_bars(elements: DataFrame, folder_column: str = "symbol", carry: tuple[str, ...] = ()) -> DataFrame:
-    """Silver rows from parsed elements: project, tag, round, drop incomplete.
-    Columns: Date, Open, High, Low, Close, Volume, Symbol, then ``carry``."""
+    """Silver rows from parsed elements: project, tag, drop incomplete, round.
+    Columns: Date, Open, High, Low, Close, Volume, Symbol, then ``carry``.
+
+    Rounding keeps a missing price missing and NaN NaN, so incomplete bars are
+    dropped first: a filter on rounded prices would round each one again."""
     tagged = tag_symbol(project_ohlcv(elements), folder_column)
-    rounded = round_prices(tagged)
-    return drop_incomplete_bars(rounded).select(*SILVER_ORDER, *carry)
+    return round_prices(drop_incomplete_bars(tagged)).select(*SILVER_ORDER, *carry)
 
 
 def quarantine_bad_elements(snapshots: DataFrame) -> DataFrame:

@@ -62,6 +62,13 @@ def test_cleaning_keeps_what_the_rules_keep(spark):
     assert {r["Symbol"] for r in clean.collect()} == {"DIRT"}
 
 
+def test_cleaning_rounds_each_price_once(spark):
+    odd = ['{"Date": "2024-01-02", "Open": %s, "High": 1.005, "Low": 1.005, "Close": 1.005, "Volume": 1}' % x for x in ("Infinity", "NaN", "null", "0.001")]
+    clean = cleaning.clean_bars(cleaning.parse_snapshots(_snapshot_rows(spark, odd), keep=("symbol",)))
+    assert sorted((r["Open"], r["Close"]) for r in clean.collect()) == [(0.0, 1.01), (math.inf, 1.01)]
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("round(") == 4
+
+
 def test_quarantine_reasons(spark):
     q = {r["pos"]: r["reasons"] for r in cleaning.quarantine_bad_elements(_snapshot_rows(spark, DIRTY)).collect()}
     assert 0 not in q and 4 not in q
