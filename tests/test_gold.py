@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,6 +173,12 @@ def test_joined_and_fused_summaries_agree(spark):
             assert (u == v) or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12)), (sym, row, joined[sym])
 
 
+def test_keying_shuffles_like_values_side_by_side(spark):
+    plan = bars.unique_bars(_series(spark))._jdf.queryExecution().executedPlan().toString()
+    partial = re.findall(r"partial_(min|max|count)\(", plan)
+    assert partial == ["min"] * 5 + ["max"] * 5 + ["count"] * 6
+
+
 def test_copies_of_a_hot_key_combine_before_the_shuffle(spark):
     # One key repeated many times next to ordinary bars: the keying plan
     # aggregates partially before its exchange, so copies never travel.
