Chart series: take averages in the shuffle that the join needs

Symptom: price_history_for_requests shuffled far more than it read.
Evidence: Of 50 MB shuffled over 0.01 GB of input, 21 MB were bars sent twice after keying: once by symbol for the moving averages, then with those averages by symbol and salt for the join. Looking up popular symbols with a sort-merge join shuffled the requests once more.
Fix: Bars are copied for popular symbols first and averaged per copy, so that averages and join use one shuffle. The list of popular keys, at most one per 10,000 requests here, is broadcast. This lookup also serves the other joins that spread popular keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 689 s, shuffle 0.65 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 60 -> 57 s, peak JVM execution memory of a task 117 -> 151 MB; at 6 GB of input CPU 3104 -> 2898 s, shuffle 3.92 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 220 -> 253 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 732 -> 657 s, shuffle 0.65 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 122 -> 151 MB.

@@ -41,9 +41,10 @@ def unique_bars(bars: DataFrame, values: tuple[str, ...] = BAR_VALUES, key: tupl
     return grouped.where(agree).select(*key, *[F.col(f"_min_{c}").alias(c) for c in values])
 
 
-def by_symbol_date() -> Window:
-    """Each symbol's bars in date order."""
-    return Window.partitionBy("Symbol").orderBy("Date")
+def by_symbol_date(*copy: str) -> Window:
+    """Each symbol's bars in date order. ``copy`` are columns that tell copies of one
+    history apart."""
+    return Window.partitionBy("Symbol", *copy).orderBy("Date")
 
 
 def whole_symbol() -> Window:

@@ -25,22 +25,24 @@ def _keyed(bars: DataFrame, keyed: bool) -> DataFrame:
     return bars if keyed else unique_bars(bars)
 
 
-def moving_average_column(length: int):
+def moving_average_column(length: int, copy: tuple[str, ...] = ()):
     """Mean close of the current bar and the ``length - 1`` bars before it."""
-    return F.avg("Close").over(by_symbol_date().rowsBetween(-(length - 1), 0))
+    return F.avg("Close").over(by_symbol_date(*copy).rowsBetween(-(length - 1), 0))
 
 
 def moving_averages(
-    bars: DataFrame, lengths: tuple[int, ...] = MOVING_AVERAGE_LENGTHS, keyed: bool = False
+    bars: DataFrame, lengths: tuple[int, ...] = MOVING_AVERAGE_LENGTHS, keyed: bool = False, copy: tuple[str, ...] = ()
 ) -> DataFrame:
     """Gold ``moving_average``: every bar's close with one average per length.
-    Columns: Symbol, Date, Close, Moving_Average_<length>..."""
+    Columns: Symbol, Date, Close, Moving_Average_<length>..., then ``copy``, the columns
+    that tell copies of one history apart."""
     k = _keyed(bars, keyed)
     return k.select(
         "Symbol",
         "Date",
         "Close",
-        *[moving_average_column(n).alias(f"Moving_Average_{n}") for n in lengths],
+        *[moving_average_column(n, copy).alias(f"Moving_Average_{n}") for n in lengths],
+        *copy,
     )
 
 

@@ -23,7 +23,7 @@ from barlake.functions.prices import implied_previous_close as implied_close
 from barlake.functions.symbols import typed_symbol
 from barlake.operators.bars import unique_bars
 from barlake.operators.rolling import moving_averages
-from barlake.operators.skew import ROWS_PER_TASK, salted_join
+from barlake.operators.skew import ROWS_PER_TASK, SALT, salted_join
 from barlake.operators.summary import latest_date
 
 QUOTE_FIGURES = ("Price", "Open", "Previous_Close", "High", "Low", "High_52W", "Low_52W")
@@ -110,15 +110,19 @@ def price_history_for_requests(
     The join is an equi-join on Symbol with a range condition on Date; each
     request meets only its own symbol's bars. A popular symbol's requests are
     spread over several tasks, each with a copy of that symbol's bars
-    (``salted_join``).
+    (``salted_join``). Averages are taken on those copies, so that they and the
+    join share one shuffle.
     """
     r = unique_requests(requests, ("symbol", "period", "requested_at")).select(
         "request_id",
         typed_symbol("symbol").alias("Symbol"),
         period_start(normalize_period("period"), utc_date("requested_at")).alias("_start"),
     ).where(F.col("Symbol").isNotNull() & F.col("_start").isNotNull())
-    ma = moving_averages(silver)
-    j = salted_join(r, ma, ["Symbol"], ["request_id"], ma["Date"] >= r["_start"], rows_per_task=rows_per_task)
+    bars = unique_bars(silver)
+    j = salted_join(
+        r, bars, ["Symbol"], ["request_id"], bars["Date"] >= r["_start"], rows_per_task=rows_per_task,
+        derive=lambda copies: moving_averages(copies, keyed=True, copy=(SALT,)),
+    )
     return j.select("request_id", "Symbol", "Date", "Close", "Moving_Average_7", "Moving_Average_21")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -144,6 +145,32 @@ def test_salted_request_joins_give_the_same_rows(spark, data_dir):
         assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
 
 
+def test_chart_series_of_odd_requests_and_bars(spark):
+    at = dt.datetime(2024, 1, 10, 12, tzinfo=dt.timezone.utc)
+    # Made-up request log rows for the test.
+    log = [(1, " ramp.nx", "1w"), (1, " ramp.nx", "1w"), (2, "RAMP", None), (3, None, "max"), (4, "RAMP", "2y"), (5, "none", "1w"), (6, "", "1w")]
+    requests = spark.createDataFrame([(i, at, s, p) for i, s, p in log], "request_id bigint, requested_at timestamp, symbol string, period string")
+    good = _ramp(spark)
+    twice = bars_from_closes(spark, "RAMP", [("2024-02-20", 1.0), ("2024-02-20", 2.0)])
+    undated = bars_from_closes(spark, "RAMP", [("2024-02-21", 9.0)]).withColumn("Date", F.lit(None).cast("date"))
+    silver = good.unionByName(good).unionByName(twice).unionByName(undated)
+    averages = [tuple(r) for r in rolling.moving_averages(good).collect()]
+    starts = {1: dt.date(2024, 1, 3), 2: dt.date(2023, 12, 10)}
+    expected = sorted((i, *r) for i, start in starts.items() for r in averages if r[1] >= start)
+    for rows_per_task in (1, 10_000):
+        got = serving.price_history_for_requests(requests, silver, rows_per_task)
+        assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_chart_averages_and_join_share_one_shuffle(spark, data_dir):
+    tables = str(data_dir / "odd")
+    series = serving.price_history_for_requests(read_table(spark, tables, "chart_requests"), read_table(spark, tables, "daily_bars"))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    below_averages = plan[plan.index("Window [") :]
+    nearest = below_averages[below_averages.index("Exchange ") :]
+    assert re.match(r"Exchange hashpartitioning\(Symbol#\d+, _salt#\d+", nearest), plan
+
+
 def test_missing_sessions_equals_a_plain_search(spark, data_dir):
     from collections import defaultdict
 
