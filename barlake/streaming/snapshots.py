@@ -2,9 +2,9 @@
 
 Snapshot files (``run_date, symbol, pos, payload``) are picked up as they land.
 A snapshot may come in several files and several micro-batches. Each batch
-cleans its elements and stores them, with their run date, in its own
-``batch_id`` partition; a table beside them records which snapshots the batch
-brought. ``read_silver`` keeps the rows of each symbol's newest recorded
+cleans the elements of each symbol's newest snapshot in it and stores them, with
+their run date, in its own ``batch_id`` partition; a table beside them records
+which snapshots the batch brought. ``read_silver`` keeps the rows of each symbol's newest recorded
 snapshot, so a newer one replaces all rows of a symbol, even if none of its own
 elements survives cleaning. Bar dates never decide what is late.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.cleaning import SILVER_ORDER, clean_bars, parse_snapshots
-from barlake.sources.tables import SNAPSHOT_SCHEMA
+from barlake.sources.tables import SNAPSHOT_SCHEMA, broadcast_if_small
 
 STORED_SCHEMA = (
     "Date date, Open double, High double, Low double, Close double, Volume bigint, run_date date, Symbol string, batch_id bigint"
@@ -50,11 +50,25 @@ def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _newest_snapshots(record: DataFrame) -> DataFrame:
+    return record.groupBy("Symbol").agg(F.max("run_date").alias("run_date"))
+
+
 def apply_batch(batch: DataFrame, silver_path: str, batch_id: int = 0) -> None:
-    """Store one batch of snapshot rows for the silver table at ``silver_path``."""
-    rows = clean_bars(parse_snapshots(batch, keep=("symbol", "run_date")), carry=("run_date",))
-    _store(rows.select(*SILVER_ORDER, "run_date").sortWithinPartitions("Symbol", "Date"), batch_id, silver_path)
-    _store(batch.select(F.col("symbol").alias("Symbol"), "run_date").distinct(), batch_id, _record_path(silver_path))
+    """Store one batch of snapshot rows for the silver table at ``silver_path``.
+
+    Of a symbol's snapshots in the batch only the newest can be read later, so the
+    others are recorded but not parsed. A stream that catches up on many run dates
+    parses each history once."""
+    brought = batch.select(F.col("symbol").alias("Symbol"), "run_date").distinct().persist()
+    try:
+        newest = broadcast_if_small(_newest_snapshots(brought).withColumnRenamed("Symbol", "symbol"))
+        current = batch.join(newest, ["symbol", "run_date"], "left_semi")
+        rows = clean_bars(parse_snapshots(current, keep=("symbol", "run_date")), carry=("run_date",))
+        _store(rows.select(*SILVER_ORDER, "run_date").sortWithinPartitions("Symbol", "Date"), batch_id, silver_path)
+        _store(brought, batch_id, _record_path(silver_path))
+    finally:
+        brought.unpersist()
 
 
 def start_snapshot_pickup(
@@ -73,7 +87,7 @@ def start_snapshot_pickup(
 def _newest(spark: SparkSession, silver_path: str) -> tuple[DataFrame, DataFrame]:
     """Rows of each symbol's newest snapshot, and which snapshot that is."""
     record = _read(spark, RECORD_SCHEMA, _record_path(silver_path))
-    newest = record.groupBy("Symbol").agg(F.max("run_date").alias("run_date"))
+    newest = _newest_snapshots(record)
     return _read(spark, STORED_SCHEMA, silver_path).join(newest, ["Symbol", "run_date"], "left_semi"), newest
 
 

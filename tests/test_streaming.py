@@ -79,6 +79,20 @@ def test_snapshot_split_over_batches_keeps_every_element(spark, scratch):
     assert pickup.read_silver(spark, f"{scratch}/compacted").count() == 2
 
 
+def test_catching_up_stores_only_each_symbols_newest_snapshot(spark, scratch):
+    days = [dt.date(2024, 1, d) for d in (10, 11, 12)]
+    rows = [(day, "A", i, GOOD % ("2024-01-02", f"1.{i}")) for i, day in enumerate(days)]
+    rows += [(days[0], "B", 0, GOOD % ("2024-01-02", "7.0"))] * 2  # repeated elements stay
+    rows += [(days[0], "C", 0, GOOD % ("2024-01-02", "3.0")), (days[1], "C", 0, BAD % "2024-01-02")]
+    rows += [(days[2], None, 0, GOOD % ("2024-01-02", "4.0")), (None, "A", 0, GOOD % ("2024-01-02", "5.0")), (days[2], "A", 1, None)]
+    spark.createDataFrame(rows, SNAP).write.parquet(f"{scratch}/landing/all")
+    _run(spark, scratch)
+    silver = f"{scratch}/silver"
+    expected = Counter({("A", 1.2): 1, ("B", 7.0): 2})
+    assert Counter((r["Symbol"], r["Close"]) for r in pickup.read_silver(spark, silver).collect()) == expected
+    assert Counter((r["Symbol"], r["Close"]) for r in spark.read.parquet(silver).collect()) == expected
+
+
 def test_a_log_file_hours_behind_is_counted(spark, scratch):
     # Made-up request log rows for the test.
     t = dt.datetime(2024, 1, 1, 10, 15, tzinfo=dt.timezone.utc)
